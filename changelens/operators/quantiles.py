@@ -10,6 +10,7 @@ cumulative count reaches each target rank. No group's raw values are ever gather
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,15 @@ from pyspark.sql import functions as F
 from changelens.operators.ordered import prefix_sum
 
 
+def target_rank(n, p: float):
+    """``ceil(p * n)`` in exact integer arithmetic, p read as a decimal fraction."""
+    frac = Fraction(str(p)).limit_denominator(1_000_000)
+    num, den = frac.numerator, frac.denominator
+    x = n.cast("bigint") * F.lit(num) + F.lit(den - 1)
+    exact = (x - F.pmod(x, F.lit(den))).cast("decimal(38,0)") / F.lit(den)
+    return exact.cast("bigint")
+
+
 def nearest_rank_percentiles(df: DataFrame, group: Sequence[str], value_col: str,
                              percentiles: Sequence[tuple[str, float]],
                              chunk_width: int = 1000) -> DataFrame:
@@ -30,7 +40,7 @@ def nearest_rank_percentiles(df: DataFrame, group: Sequence[str], value_col: str
     cum = prefix_sum(hist, g, "_v", "_c", "_cum", chunk_width).join(totals, on=g)
     aggs = [F.first("n").alias("n")]
     for name, p in percentiles:
-        target = F.ceil(F.lit(p) * F.col("n"))
+        target = target_rank(F.col("n"), p)
         aggs.append(F.min(F.when(F.col("_cum") >= target, F.col("_v"))).alias(name))
     return cum.groupBy(*g).agg(*aggs)
 
