@@ -67,3 +67,17 @@ scoped AS (
   WHERE regexp_full_match(schema_name, 'public', 'i')
     AND regexp_full_match(schema_name || '.' || "table", 'public.*', 'i')
 )"""
+
+
+def sql_utc_day(ms: str) -> str:
+    """DuckDB expression: UTC date of an epoch-millisecond column."""
+    return f"(DATE '1970-01-01' + CAST({ms} // 86400000 AS INTEGER))"
+
+
+def sql_bucket_ts(ms: str, size: int) -> str:
+    """DuckDB expression: start of the ``size``-ms bucket of ``ms`` as a timestamp."""
+    return f"make_timestamp(({ms} // {size} * {size}) * 1000)"
+
+
+SQL_TYPE_OF_OP = ("CASE op WHEN 'c' THEN 'insert' WHEN 'u' THEN 'update' WHEN 'd' THEN 'delete' "
+                  "WHEN 'r' THEN 'read' WHEN 't' THEN 'truncate' END")
