@@ -109,14 +109,16 @@ def parse_envelopes(messages: DataFrame, snapshot: bool = False,
 
 
 def valid_changes(messages: DataFrame, on_malformed: str = "drop", snapshot: bool = False,
-                  after_keys: bool = False, keep_value: bool = False) -> DataFrame:
+                  after_keys: bool = False, keep_value: bool = False,
+                  extra: tuple[str, ...] = ()) -> DataFrame:
     """Normalised change records of the valid messages; tombstones are skipped.
 
     ``on_malformed="drop"`` silently drops malformed envelopes (they are reported by
     :func:`quarantined`); ``"fail"`` stops the job at the first one.
 
     Columns: topic, log_partition, log_offset, msg_key, log_ts, database, schema_name,
-    table, op, type, ts_ms, arrival_ts (+ snapshot, n_after_fields, value when asked).
+    table, op, type, ts_ms, arrival_ts (+ snapshot, n_after_fields, value when asked, and
+    any ``extra`` message columns).
     """
     if on_malformed not in ("drop", "fail"):
         raise ValueError("on_malformed must be 'drop' or 'fail'")
@@ -139,6 +141,7 @@ def valid_changes(messages: DataFrame, on_malformed: str = "drop", snapshot: boo
         cols.append("n_after_fields")
     if keep_value:
         cols.append("value")
+    cols.extend(extra)
     return out.select(*cols)
 
 
