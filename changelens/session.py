@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # A failed task (one write batch among them) is tried up to five more times.
+    "spark.task.maxFailures": "6",
 }
 
 

@@ -52,10 +52,22 @@ def append_report_jdbc(rows: DataFrame, url: str, table: str, properties: dict |
 
 
 def append_report_files(rows: DataFrame, path: str, batch_size: int = DEFAULT_BATCH_SIZE,
-                        file_format: str = "parquet") -> None:
-    """Append report rows to a file table, one committed file per batch of rows."""
-    (_batched(rows.select(*REPORT_COLUMNS), batch_size).write.format(file_format)
-     .option("maxRecordsPerFile", str(batch_size)).mode("append").save(path))
+                        retries: int = DEFAULT_RETRIES, file_format: str = "parquet") -> None:
+    """Append report rows to a file table, one committed file per batch of rows.
+
+    A failed task is retried by Spark; if the whole write fails, the output committer
+    has discarded every uncommitted file, so the write is tried again, up to
+    ``retries`` more times, without ever committing a batch twice.
+    """
+    batched = _batched(rows.select(*REPORT_COLUMNS), batch_size)
+    for attempt in range(retries + 1):
+        try:
+            (batched.write.format(file_format).option("maxRecordsPerFile", str(batch_size))
+             .mode("append").save(path))
+            return
+        except Exception:
+            if attempt == retries:
+                raise
 
 
 def merge_report(current: DataFrame, new_rows: DataFrame) -> DataFrame:
