@@ -44,9 +44,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw message log: topic, log_partition, log_offset, msg_key, value, log_ts."""
-    return read_table(spark, tables_dir, "change_messages")
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer splits than there are cores over all of them.
+
+    Parsing envelopes is the costly per-row step. A large log scans as many splits and
+    is left alone; a small one (a single row group, say) would otherwise be parsed by one
+    task, so it is redistributed round-robin first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_messages(spark: SparkSession, tables_dir: str, keep_order: bool = False) -> DataFrame:
+    """The raw message log: topic, log_partition, log_offset, msg_key, value, log_ts.
+
+    ``keep_order=True`` keeps the table's own row order (no redistribution), for jobs
+    that read the log in table order.
+    """
+    df = read_table(spark, tables_dir, "change_messages")
+    return df if keep_order else spread(df)
 
 
 def envelope_schema(snapshot: bool = False, after_keys: bool = False) -> T.StructType:
