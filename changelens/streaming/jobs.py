@@ -151,10 +151,12 @@ def burst_session_stream(messages: DataFrame, scope: CaptureScope | None = PUBLI
     ``is_read`` key), so they can never join or extend a burst.
     """
     timed = _timed_changes(messages, scope, delay)
+    # Keep read sessions by an aggregate, not by the grouping key: a filter on the key
+    # would be pushed below the watermark and other rows would stop moving it.
     agg = (timed.groupBy("database", (F.col("op") == READ).alias("is_read"),
                          F.session_window("arrival_ts", f"{gap_ms} milliseconds"))
-           .agg(F.count(F.lit(1)).alias("count"))
-           .where(F.col("is_read")))
+           .agg(F.count_if(F.col("op") == READ).alias("count"))
+           .where(F.col("count") > 0))
     return agg.select("database", F.col("session_window.start").alias("session_start"),
                       F.col("session_window.end").alias("session_end"),
                       F.col("count").cast("bigint").alias("count"),
