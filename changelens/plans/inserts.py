@@ -23,6 +23,7 @@ from changelens.functions.timefmt import MS_PER_DAY, MS_PER_HOUR, ms_to_ts, utc_
 from changelens.operators.windows import (EVENT_TIME_SIZES, REPORT_GRAINS, grain_label,
                                           multi_grain_counts, typed_windows, window_counts_ms)
 from changelens.plans.common import SCOPED_CHANGES_SQL, changes_of
+from changelens.sinks.report_table import append_report_files
 
 KEYS = ["database"]
 
@@ -65,14 +66,19 @@ def scoped_inserts(spark: SparkSession, tables_dir: str,
 def insert_rate_report(spark: SparkSession, tables_dir: str,
                        scope: CaptureScope | None = PUBLIC_SCOPE,
                        on_malformed: str = "drop",
-                       grains: Sequence[tuple[int, str]] = REPORT_GRAINS) -> DataFrame:
+                       grains: Sequence[tuple[int, str]] = REPORT_GRAINS,
+                       report_table: str | None = None) -> DataFrame:
     """Inserts per database at the 10-second, hourly and daily grains, as report rows.
 
     Malformed envelopes are dropped here (``on_malformed="fail"`` stops the job instead);
-    the capture scope is applied before counting. The rows are what
-    :func:`changelens.sinks.report_table.append_report` appends to the report table.
+    the capture scope is applied before counting. With ``report_table`` (a file table
+    path) the rows are appended to it in batches of 1000 rows as a plain insert; use
+    :func:`changelens.sinks.report_table.append_report_jdbc` for a relational table.
     """
-    return report_from_inserts(scoped_inserts(spark, tables_dir, scope, on_malformed), grains)
+    rows = report_from_inserts(scoped_inserts(spark, tables_dir, scope, on_malformed), grains)
+    if report_table is not None:
+        append_report_files(rows, report_table)
+    return rows
 
 
 def legacy_insert_report(spark: SparkSession, tables_dir: str,
