@@ -29,8 +29,12 @@ def records_of(messages: DataFrame) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str, mode: str = "append") -> None:
-    """Write records as Parquet partitioned by database and UTC day of the event time."""
-    (records.withColumn("day", utc_day("ts_ms"))
+    """Write records as Parquet partitioned by database and UTC day of the event time.
+
+    The rebalance hint lets adaptive execution size the write tasks by the partition
+    columns: few files per (database, day), and a hot database's day split over several.
+    """
+    (records.withColumn("day", utc_day("ts_ms")).hint("rebalance", "database", "day")
      .write.mode(mode).partitionBy("database", "day").parquet(path))
 
 

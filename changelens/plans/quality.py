@@ -36,13 +36,12 @@ def delivery_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     msgs = read_messages(spark, tables_dir)
     rows = msgs.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
+    digest = F.when(F.col("value").isNotNull(),
+                    F.concat(F.sha2(F.col("value"), 256), F.lit(":"),
+                             F.length("value").cast("string")))
+    # The digest is computed before the shuffle, so positions are de-duplicated on small rows.
     pos = distinct_positions(msgs.select("topic", "log_partition", "log_offset", "msg_key",
-                                         "value"))
-    pos = pos.select("topic", "msg_key",
-                     F.when(F.col("value").isNotNull(),
-                            F.concat(F.sha2(F.col("value"), 256),
-                                     F.lit(":"), F.length("value").cast("string")))
-                     .alias("digest"))
+                                         digest.alias("digest")))
     per_topic = pos.groupBy("topic").agg(
         F.count(F.lit(1)).alias("positions"),
         F.count_if(F.col("digest").isNotNull()).alias("with_value"))
@@ -62,8 +61,8 @@ def delivery_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def out_of_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log partition: valid changes, how many arrive behind an earlier offset's event
     time, and the largest such lag."""
-    msgs = distinct_positions(read_messages(spark, tables_dir))
-    valid = valid_changes(msgs).select("topic", "log_partition", "log_offset", "ts_ms")
+    valid = distinct_positions(valid_changes(read_messages(spark, tables_dir))
+                               .select("topic", "log_partition", "log_offset", "ts_ms"))
     scanned = prefix_extreme(valid, ["topic", "log_partition"], "log_offset", "ts_ms",
                              "_seen_max", OFFSET_CHUNK, kind="max")
     behind = F.col("_seen_max").isNotNull() & (F.col("ts_ms") < F.col("_seen_max"))
@@ -81,12 +80,11 @@ def tombstone_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
     tombstone. Each tombstone pairs with at most the one row before it, so pairs are
     found by looking one row back from every tombstone.
     """
-    msgs = distinct_positions(read_messages(spark, tables_dir))
-    parsed = parse_envelopes(msgs).select(
+    parsed = distinct_positions(parse_envelopes(read_messages(spark, tables_dir)).select(
         "topic", "log_partition", "log_offset", "msg_key",
         F.col("value").isNull().alias("is_tomb"),
         ((F.col("status") == VALID) & (F.col("op") == DELETE) & F.col("msg_key").isNotNull())
-        .alias("is_delete"))
+        .alias("is_delete")))
     keyed = parsed.where(F.col("msg_key").isNotNull())
     linked = neighbour(keyed, ["topic", "log_partition", "msg_key"], "log_offset",
                        ["is_delete"], OFFSET_CHUNK, direction="prev")

@@ -30,7 +30,7 @@ from changelens.operators.windows import REPORT_GRAINS
 from changelens.plans.bursts import DEFAULT_GAP_MS
 from changelens.plans.ingest import RECORD_COLUMNS, records_of
 from changelens.plans.mix import changes_by_table_hour
-from changelens.sources.messages import quarantined, valid_changes
+from changelens.sources.messages import quarantined, spread, valid_changes
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -183,8 +183,10 @@ def start_burst_sessions(messages: DataFrame, sink_path: str | None, checkpoint:
 
 def _write_batch_idempotent(df: DataFrame, path: str, batch_id: int, partitions: list[str]) -> None:
     """Write one micro-batch so that a replay of the same batch replaces, not repeats, it."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if partitions:
+        out = out.hint("rebalance", *partitions)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions, "batch_id").parquet(path))
 
 
@@ -195,7 +197,7 @@ def start_ingest(messages: DataFrame, records_path: str, quarantine_path: str, c
     keyed by batch id, so a batch replayed after a failure overwrites its own files."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread(batch).persist()
         try:
             rec = records_of(batch).withColumn("day", utc_day("ts_ms"))
             _write_batch_idempotent(rec, records_path, batch_id, ["database", "day"])
