@@ -95,3 +95,27 @@ def test_last_session_closes_on_other_rows(spark, tmp_path):
                  for r in spark.read.parquet(out).collect())
     ms = lambda x: dt.datetime(2024, 1, 1) + dt.timedelta(milliseconds=x)
     assert got == [(ms(0), ms(13000), 3), (ms(13001), ms(18001), 1)]
+
+
+def test_wall_clock_report_closes_idle_windows(spark, tmp_path):
+    import time
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _write(spark, src, ENVELOPES, 0)
+    rows = jobs.wall_clock_report_stream(spark, jobs.message_stream(spark, src), SCOPE)
+    q = rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck) \
+        .outputMode("append").trigger(processingTime="1 second").start()
+    try:
+        deadline = time.time() + 60
+        total = 0
+        while time.time() < deadline:
+            time.sleep(1)
+            try:
+                total = sum(r["count"] for r in spark.read.schema(rows.schema).parquet(out).collect())
+            except Exception:
+                total = 0
+            if total:
+                break
+    finally:
+        q.stop()
+    # No input arrives after the first batch; the heartbeat alone closes the window.
+    assert total == 7
