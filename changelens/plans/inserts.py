@@ -20,8 +20,8 @@ from changelens.functions.ops import INSERT
 from changelens.functions.report import midnight_minute, report_rows
 from changelens.functions.scope import PUBLIC_SCOPE, CaptureScope
 from changelens.functions.timefmt import MS_PER_DAY, MS_PER_HOUR, ms_to_ts, utc_day
-from changelens.operators.windows import (EVENT_TIME_SIZES, REPORT_GRAINS, grain_label,
-                                          multi_grain_counts, typed_windows, window_counts_ms)
+from changelens.operators.windows import (EVENT_TIME_SIZES, REPORT_GRAINS, multi_grain_counts,
+                                          typed_windows, window_counts_ms)
 from changelens.plans.common import SCOPED_CHANGES_SQL, changes_of
 from changelens.sinks.report_table import append_report_files
 
@@ -155,12 +155,6 @@ def inserts_local_days(spark: SparkSession, tables_dir: str, offset_hours: int =
                         ms_to_ts("end_ms").alias("window_end"), "count")
 
 
-__all__ = [
-    "grain_label", "inserts_only", "report_from_inserts", "window_counts", "scoped_inserts",
-    "insert_rate_report", "legacy_insert_report", "inserts_10s", "inserts_hourly",
-    "inserts_daily", "closed_day_counts", "midnight_minute_inserts",
-    "event_time_window_counts", "inserts_local_days",
-]
 
 
 # Reference SQL (DuckDB) for the typed window counts; ``{size}`` is the window length in ms.

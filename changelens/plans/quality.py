@@ -17,7 +17,7 @@ from changelens.functions.timefmt import utc_day
 from changelens.operators.ordered import neighbour, prefix_extreme
 from changelens.operators.quantiles import approx_percentiles, nearest_rank_percentiles
 from changelens.plans.common import CLASSIFIED_MESSAGES_SQL, VALID_CHANGES_SQL
-from changelens.sources.messages import (MALFORMED_REASONS, STATUSES, TOMBSTONE, VALID,
+from changelens.sources.messages import (MALFORMED_REASONS, TOMBSTONE, VALID,
                                          distinct_positions, parse_envelopes, read_messages,
                                          valid_changes)
 
@@ -134,8 +134,6 @@ def capture_lag_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
                               [("p50_ms", 0.5), ("p90_ms", 0.9), ("p99_ms", 0.99)])
 
 
-__all__ = ["STATUSES", "delivery_duplicates", "out_of_order_changes", "tombstone_pairing",
-           "message_health_by_topic", "capture_lag_by_database", "capture_lag_quantiles_approx"]
 
 
 # ---------------------------------------------------------------------------------------

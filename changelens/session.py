@@ -46,9 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     a local-mode session without one gets a fresh folder of its own; on a cluster a
     machine-local folder would not survive a lost executor, so the job stops instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
+    if not root:
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="changelens-checkpoints-")
@@ -63,13 +69,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write below the cluster's checkpoint folder."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     root = checkpoint_root(spark)
-    sc.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

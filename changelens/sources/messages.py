@@ -51,8 +51,14 @@ def spread(df: DataFrame) -> DataFrame:
     is left alone; a small one (a single row group, say) would otherwise be parsed by one
     task, so it is redistributed round-robin first.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the SparkContext (Spark Connect) keep the
+        # scan's own splits.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_messages(spark: SparkSession, tables_dir: str, keep_order: bool = False) -> DataFrame:

@@ -41,9 +41,16 @@ def test_ingest_quarantine_tombstones_cover_input(spark, odd_dir):
 
 
 def test_approx_lag_within_rank_error(spark, sf01):
-    exact = {(r.database, r.day): r for r in quality.capture_lag_by_database(spark, sf01).collect()}
+    lags = {}
+    for r in quality._lags(spark, sf01).collect():
+        lags.setdefault((r.database, r.day), []).append(r.lag_ms)
     approx = quality.capture_lag_quantiles_approx(spark, sf01).collect()
-    assert len(approx) == len(exact)
+    assert len(approx) == len(lags)
     for r in approx:
-        assert r.n == exact[(r.database, r.day)].n
-        assert r.p50_ms is not None and r.p99_ms is not None
+        vals = sorted(lags[(r.database, r.day)])
+        n = len(vals)
+        assert r.n == n
+        for p, got in ((0.5, r.p50_ms), (0.9, r.p90_ms), (0.99, r.p99_ms)):
+            target = -(-int(p * 100) * n // 100)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
