@@ -108,9 +108,14 @@ def after_image_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_drift_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per table and payload field: how often it appears, how often null, first and last seen."""
-    rec = records_of(read_messages(spark, tables_dir))
-    fields = rec.select("database", "table", "ts_ms", F.explode("data").alias("field", "v"))
+    """Per table and payload field: how often it appears, how often null, first and last seen.
+
+    Only field names and JSON nulls matter here, so Spark's own JSON map is enough and the
+    job stays in the JVM.
+    """
+    ch = valid_changes(read_messages(spark, tables_dir), after_keys=True)
+    fields = ch.select("database", "table", "ts_ms",
+                       F.explode("after_fields").alias("field", "v"))
     return fields.groupBy("database", "table", "field").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("v").isNull()).alias("null_rows"),

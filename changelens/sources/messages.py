@@ -96,7 +96,9 @@ def parse_envelopes(messages: DataFrame, snapshot: bool = False,
     """Add the decoded envelope fields and the validity class ``status``.
 
     Added columns: database, schema_name, table, op, ts_ms, status, and when asked,
-    snapshot (``source.snapshot`` text) and n_after_fields (fields in ``after``).
+    snapshot (``source.snapshot`` text), n_after_fields (fields in ``after``) and
+    after_fields (``after`` as Spark's map of field to text: right keys and JSON nulls,
+    but numbers re-rendered -- use :func:`with_after_image` where digits matter).
 
     The envelope is decoded exactly once per message: the parsed struct is produced by a
     generator (``inline_outer`` of a one-element array), which the optimizer cannot
@@ -127,6 +129,7 @@ def parse_envelopes(messages: DataFrame, snapshot: bool = False,
         cols.append(src["snapshot"].alias("snapshot"))
     if after_keys:
         cols.append(F.coalesce(F.size(F.col("after")), F.lit(0)).alias("n_after_fields"))
+        cols.append(F.col("after").alias("after_fields"))
     return df.select(*messages.columns, *cols, status.alias("status"))
 
 
@@ -139,8 +142,8 @@ def valid_changes(messages: DataFrame, on_malformed: str = "drop", snapshot: boo
     :func:`quarantined`); ``"fail"`` stops the job at the first one.
 
     Columns: topic, log_partition, log_offset, msg_key, log_ts, database, schema_name,
-    table, op, type, ts_ms, arrival_ts (+ snapshot, n_after_fields, value when asked, and
-    any ``extra`` message columns).
+    table, op, type, ts_ms, arrival_ts (+ snapshot, n_after_fields, after_fields, value when
+    asked, and any ``extra`` message columns).
     """
     if on_malformed not in ("drop", "fail"):
         raise ValueError("on_malformed must be 'drop' or 'fail'")
@@ -160,7 +163,7 @@ def valid_changes(messages: DataFrame, on_malformed: str = "drop", snapshot: boo
     if snapshot:
         cols.append("snapshot")
     if after_keys:
-        cols.append("n_after_fields")
+        cols += ["n_after_fields", "after_fields"]
     if keep_value:
         cols.append("value")
     cols.extend(extra)

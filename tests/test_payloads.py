@@ -172,3 +172,22 @@ def test_shared_snapshot_scan_counts(spark, sf01):
         F.count("*").alias("c"), F.max("n_fields").alias("n")).collect()}
     assert sum(c for c, _ in by_table.values()) == 1530
     assert {t: n for t, (_, n) in by_table.items()} == {"region": 2, "nation": 3, "customer": 5}
+
+
+@pytest.mark.parametrize("where", ["odd_dir", "sf001"])
+def test_schema_drift_fields_brute_force(spark, request, where):
+    d = request.getfixturevalue(where)
+    want = {}
+    for m in _messages(d):
+        env = _valid(m["value"])
+        if env is None or not isinstance(env.get("after"), dict):
+            continue
+        for k, v in env["after"].items():
+            key = (env["source"]["db"], env["source"]["table"], k)
+            rows, nulls, lo, hi = want.get(key, (0, 0, env["ts_ms"], env["ts_ms"]))
+            want[key] = (rows + 1, nulls + (v is None), min(lo, env["ts_ms"]),
+                         max(hi, env["ts_ms"]))
+    got = {}
+    for r in ingest.schema_drift_fields(spark, d).collect():
+        got[(r.database, r.table, r.field)] = (r.rows, r.null_rows)
+    assert got == {k: v[:2] for k, v in want.items()}
