@@ -10,9 +10,14 @@ from changelens.sources.messages import read_messages, read_table, valid_changes
 
 
 def changes_of(spark: SparkSession, tables_dir: str, scope: CaptureScope | None = PUBLIC_SCOPE,
-               ops: tuple[str, ...] | None = None, **kw) -> DataFrame:
-    """Valid changes of ``<tables_dir>/change_messages``, scoped and filtered by op code."""
-    ch = apply_scope(valid_changes(read_messages(spark, tables_dir), **kw), scope)
+               ops: tuple[str, ...] | None = None, on_malformed: str = "drop", **kw) -> DataFrame:
+    """Valid changes of ``<tables_dir>/change_messages``, scoped and filtered by op code.
+
+    The batch jobs drop malformed envelopes (the quarantine job reports them);
+    ``on_malformed="fail"`` stops instead.
+    """
+    ch = apply_scope(valid_changes(read_messages(spark, tables_dir), on_malformed=on_malformed,
+                                   **kw), scope)
     if ops is not None:
         ch = ch.where(F.col("op").isin(*ops))
     return ch

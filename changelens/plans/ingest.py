@@ -24,7 +24,7 @@ RECORD_COLUMNS = ["topic", "log_partition", "log_offset", "database", "schema_na
 
 def records_of(messages: DataFrame) -> DataFrame:
     """Normalised change records of valid messages, with the after-image map ``data``."""
-    ch = valid_changes(messages, keep_value=True)
+    ch = valid_changes(messages, on_malformed="drop", keep_value=True)
     return with_after_image(ch).select(*RECORD_COLUMNS)
 
 
@@ -68,7 +68,7 @@ def capture_scope(spark: SparkSession, tables_dir: str, database: str = "storefr
     """The changes one capture job would read: one database, its schemas and tables."""
     scope = CaptureScope(database=database, schemas=list(schemas),
                          tables=None if tables is None else list(tables))
-    ch = apply_scope(valid_changes(read_messages(spark, tables_dir)), scope)
+    ch = apply_scope(valid_changes(read_messages(spark, tables_dir), on_malformed="drop"), scope)
     return ch.select("topic", "log_partition", "log_offset", "database", "schema_name",
                      "table", "type")
 
@@ -113,7 +113,7 @@ def schema_drift_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     Only field names and JSON nulls matter here, so Spark's own JSON map is enough and the
     job stays in the JVM.
     """
-    ch = valid_changes(read_messages(spark, tables_dir), after_keys=True)
+    ch = valid_changes(read_messages(spark, tables_dir), on_malformed="drop", after_keys=True)
     fields = ch.select("database", "table", "ts_ms",
                        F.explode("after_fields").alias("field", "v"))
     return fields.groupBy("database", "table", "field").agg(

@@ -61,7 +61,7 @@ def delivery_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def out_of_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log partition: valid changes, how many arrive behind an earlier offset's event
     time, and the largest such lag."""
-    valid = distinct_positions(valid_changes(read_messages(spark, tables_dir))
+    valid = distinct_positions(valid_changes(read_messages(spark, tables_dir), on_malformed="drop")
                                .select("topic", "log_partition", "log_offset", "ts_ms"))
     scanned = prefix_extreme(valid, ["topic", "log_partition"], "log_offset", "ts_ms",
                              "_seen_max", OFFSET_CHUNK, kind="max")
@@ -111,7 +111,7 @@ def message_health_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ch = valid_changes(read_messages(spark, tables_dir))
+    ch = valid_changes(read_messages(spark, tables_dir), on_malformed="drop")
     return ch.select("database", utc_day("ts_ms").alias("day"),
                      (F.unix_millis(F.col("log_ts")) - F.col("ts_ms")).alias("lag_ms"))
 

@@ -133,13 +133,13 @@ def parse_envelopes(messages: DataFrame, snapshot: bool = False,
     return df.select(*messages.columns, *cols, status.alias("status"))
 
 
-def valid_changes(messages: DataFrame, on_malformed: str = "drop", snapshot: bool = False,
+def valid_changes(messages: DataFrame, on_malformed: str = "fail", snapshot: bool = False,
                   after_keys: bool = False, keep_value: bool = False,
                   extra: tuple[str, ...] = ()) -> DataFrame:
     """Normalised change records of the valid messages; tombstones are skipped.
 
-    ``on_malformed="drop"`` silently drops malformed envelopes (they are reported by
-    :func:`quarantined`); ``"fail"`` stops the job at the first one.
+    By default the job stops at the first malformed envelope (``on_malformed="fail"``);
+    ``"drop"`` leaves malformed envelopes out (they are reported by :func:`quarantined`).
 
     Columns: topic, log_partition, log_offset, msg_key, log_ts, database, schema_name,
     table, op, type, ts_ms, arrival_ts (+ snapshot, n_after_fields, after_fields, value when

@@ -30,6 +30,7 @@ from changelens.operators.windows import REPORT_GRAINS
 from changelens.plans.bursts import DEFAULT_GAP_MS
 from changelens.plans.ingest import RECORD_COLUMNS, records_of
 from changelens.plans.mix import changes_by_table_hour
+from changelens.sinks.report_table import append_report_jdbc
 from changelens.sources.messages import quarantined, spread, valid_changes
 
 MESSAGE_SCHEMA = T.StructType([
@@ -82,7 +83,7 @@ def kafka_messages(kafka_df: DataFrame) -> DataFrame:
 
 
 def _timed_changes(messages: DataFrame, scope: CaptureScope | None, delay: str) -> DataFrame:
-    ch = apply_scope(valid_changes(messages), scope)
+    ch = apply_scope(valid_changes(messages, on_malformed="drop"), scope)
     return ch.withWatermark("arrival_ts", delay)
 
 
@@ -130,6 +131,26 @@ def start_insert_report(messages: DataFrame, sink_path: str, checkpoint: str,
     return (trigger or Trigger()).apply(writer).start()
 
 
+def start_insert_report_jdbc(messages: DataFrame, url: str, table: str, checkpoint: str,
+                             properties: dict | None = None, trigger: Trigger | None = None,
+                             delay: str = DEFAULT_DELAY,
+                             scope: CaptureScope | None = PUBLIC_SCOPE) -> StreamingQuery:
+    """Append each closed window to a relational report table over JDBC.
+
+    Every micro-batch is inserted in batches of 1000 rows, one transaction per task. A
+    micro-batch replayed after a failure is inserted again (a plain insert cannot tell),
+    so readers take one row per window key, as :mod:`changelens.plans.report_store` does.
+    """
+    rows = insert_report_stream(messages, scope, delay)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_report_jdbc(batch, url, table, properties)
+
+    writer = rows.writeStream.outputMode("append").foreachBatch(write) \
+        .option("checkpointLocation", checkpoint)
+    return (trigger or Trigger()).apply(writer).start()
+
+
 def dropped_late_rows(query: StreamingQuery) -> int:
     """Rows the query's stateful operators dropped as late, over its recent progress."""
     total = 0
@@ -240,7 +261,7 @@ def read_latest(spark: SparkSession, sink_path: str, keys: list[str]) -> DataFra
 
 def change_mix_hourly_stream(messages: DataFrame) -> DataFrame:
     """Running changes per database, schema, table, type and hour (no scope, nothing late)."""
-    return changes_by_table_hour(valid_changes(messages))
+    return changes_by_table_hour(valid_changes(messages, on_malformed="drop"))
 
 
 CHANGE_MIX_KEYS = ["database", "schema_name", "table", "type", "hour"]
@@ -248,7 +269,7 @@ CHANGE_MIX_KEYS = ["database", "schema_name", "table", "type", "hour"]
 
 def snapshot_progress_stream(messages: DataFrame) -> DataFrame:
     """Running snapshot progress per database and table (in scope, nothing late)."""
-    reads = apply_scope(valid_changes(messages, snapshot=True), PUBLIC_SCOPE) \
+    reads = apply_scope(valid_changes(messages, on_malformed="drop", snapshot=True), PUBLIC_SCOPE) \
         .where(F.col("op") == READ)
     return reads.groupBy("database", "table").agg(
         F.count(F.lit(1)).alias("reads"),
@@ -273,7 +294,7 @@ def wall_clock_report_stream(spark: SparkSession, messages: DataFrame,
     weight-0 rows keeps the watermark moving when no change arrives, so idle windows
     still close; windows whose weight sums to zero are dropped.
     """
-    ins = apply_scope(valid_changes(messages), scope).select(
+    ins = apply_scope(valid_changes(messages, on_malformed="drop"), scope).select(
         "database", F.current_timestamp().alias("arrival_ts"),
         F.when(F.col("op") == INSERT, 1).otherwise(0).alias("weight"))
     beat = (spark.readStream.format("rate").option("rowsPerSecond", str(heartbeat_per_second))

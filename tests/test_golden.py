@@ -91,7 +91,7 @@ def test_bad_input_is_skipped_or_quarantined(spark):
     msgs = messages_of(spark, bad).unionByName(
         spark.createDataFrame([("shop.t", 0, 99, None, None, dt.datetime(2024, 1, 1))],
                               messages_of(spark, bad).schema))
-    assert valid_changes(msgs).count() == 0
+    assert valid_changes(msgs, on_malformed="drop").count() == 0
     reasons = sorted(r.reason for r in quarantined(msgs).collect())
     assert reasons == ["no_source", "unknown_op", "unparseable"]
     with pytest.raises(Exception):
