@@ -1,9 +1,13 @@
-"""Joins against small dimension-like sides (settings, registries, summaries).
+"""Joins against small dimension-like sides (settings, registries).
 
 A broadcast is used only after the small side's row count has been measured and found
 under a bound; otherwise the join is left to a shuffle join, where adaptive execution
 still converts it to a broadcast when the measured size allows and splits skewed
 partitions of the large side.
+
+Use this for small sides read from their own tables. A small side derived from the large
+input (a summary of the same log) is left to adaptive execution, which measures it when
+its stage completes; counting it up front would compute the large input twice.
 """
 
 from __future__ import annotations

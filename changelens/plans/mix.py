@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from changelens.functions.ops import DELETE, INSERT, OP_TYPES, TRUNCATE, UPDATE, op_count
 from changelens.functions.timefmt import MS_PER_HOUR, floor_to, ms_to_ts, utc_day
-from changelens.operators.joins import join_small
 from changelens.operators.ordered import prefix_extreme
 from changelens.operators.ranking import top_k
 from changelens.plans.common import (SCOPED_CHANGES_SQL, SQL_TYPE_OF_OP, VALID_CHANGES_SQL,
@@ -115,8 +114,10 @@ def truncate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     ch = changes_of(spark, tables_dir, scope=None, ops=(INSERT, TRUNCATE))
     truncs = ch.where(F.col("op") == TRUNCATE)
     trunc_times = truncs.select(*TABLE_KEY, F.col("ts_ms").alias("t_ms")).distinct()
-    inserts = join_small(ch.where(F.col("op") == INSERT),
-                         trunc_times.select(*TABLE_KEY).distinct(), TABLE_KEY, "left_semi")
+    # The truncated-table list is derived from the log itself; adaptive execution measures
+    # it when its stage completes and broadcasts it only if it is small.
+    inserts = ch.where(F.col("op") == INSERT).join(
+        trunc_times.select(*TABLE_KEY).distinct(), TABLE_KEY, "left_semi")
     events = (inserts.select(*TABLE_KEY, "ts_ms", F.lit(0).alias("kind"),
                              F.lit(None).cast("bigint").alias("t_ms"))
               .unionByName(trunc_times.select(*TABLE_KEY, F.col("t_ms").alias("ts_ms"),
