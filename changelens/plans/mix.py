@@ -107,34 +107,36 @@ def truncate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every truncate with the inserts it wiped: inserts of its table since the previous
     truncate (or the log start), up to but not including the truncate's own time.
 
-    Each insert is assigned to the first truncate strictly after it, found by a chunked
-    running minimum over the table's changes in descending time; only tables that were
-    ever truncated are scanned.
+    The changes are first reduced to one row per (table, time, kind) with a count, so
+    the log is parsed once and repeated rows cost nothing further. Each insert time is
+    then assigned to the first truncate strictly after it, found by a chunked running
+    minimum over the table's times in descending order; tables never truncated are
+    left out before that step.
     """
     ch = changes_of(spark, tables_dir, scope=None, ops=(INSERT, TRUNCATE))
-    truncs = ch.where(F.col("op") == TRUNCATE)
-    trunc_times = truncs.select(*TABLE_KEY, F.col("ts_ms").alias("t_ms")).distinct()
-    # The truncated-table list is derived from the log itself; adaptive execution measures
-    # it when its stage completes and broadcasts it only if it is small.
-    inserts = ch.where(F.col("op") == INSERT).join(
-        trunc_times.select(*TABLE_KEY).distinct(), TABLE_KEY, "left_semi")
-    events = (inserts.select(*TABLE_KEY, "ts_ms", F.lit(0).alias("kind"),
-                             F.lit(None).cast("bigint").alias("t_ms"))
-              .unionByName(trunc_times.select(*TABLE_KEY, F.col("t_ms").alias("ts_ms"),
-                                              F.lit(1).alias("kind"), "t_ms"))
-              .withColumn("neg_ts", -F.col("ts_ms")))
+    per_time = ch.groupBy(*TABLE_KEY, "ts_ms", (F.col("op") == TRUNCATE).cast("int").alias("kind")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    # Only tables that were ever truncated need ordering. The list is derived from the
+    # log, so adaptive execution measures it and broadcasts it only when small.
+    truncated = per_time.where(F.col("kind") == 1).select(*TABLE_KEY).distinct()
+    per_time = per_time.join(truncated, TABLE_KEY, "left_semi")
+    events = per_time.withColumn("t_ms", F.when(F.col("kind") == 1, F.col("ts_ms"))) \
+        .withColumn("neg_ts", -F.col("ts_ms"))
     # In descending time, a truncate at the same instant as an insert comes after it, so
     # only truncates strictly later than the insert are "seen".
     nxt = prefix_extreme(events, TABLE_KEY, "neg_ts", "t_ms", "next_t", MS_PER_HOUR, kind="min",
                          tie_cols=["kind"])
     wiped = (nxt.where((F.col("kind") == 0) & F.col("next_t").isNotNull())
              .groupBy(*TABLE_KEY, F.col("next_t").alias("ts_ms"))
-             .agg(F.count(F.lit(1)).alias("inserts_before")))
-    return (truncs.select(*TABLE_KEY, "ts_ms")
-            .join(wiped, [*TABLE_KEY, "ts_ms"], "left")
-            .select(*TABLE_KEY, ms_to_ts("ts_ms").alias("truncated_at"),
-                    F.coalesce(F.col("inserts_before"), F.lit(0)).cast("bigint")
-                    .alias("inserts_before")))
+             .agg(F.sum("n").alias("inserts_before")))
+    truncs = nxt.where(F.col("kind") == 1).select(*TABLE_KEY, "ts_ms", "n")
+    out = truncs.join(wiped, [*TABLE_KEY, "ts_ms"], "left")
+    # One output row per truncate row of the log, repeated deliveries included.
+    return out.select(*TABLE_KEY, ms_to_ts("ts_ms").alias("truncated_at"),
+                      F.coalesce(F.col("inserts_before"), F.lit(0)).cast("bigint")
+                      .alias("inserts_before"),
+                      F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one")) \
+        .drop("_one")
 
 
 # ---------------------------------------------------------------------------------------
