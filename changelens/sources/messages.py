@@ -71,6 +71,21 @@ def read_messages(spark: SparkSession, tables_dir: str, keep_order: bool = False
     return df if keep_order else spread(df)
 
 
+def envelope_lines(lines: DataFrame, topic: str | None = None) -> DataFrame:
+    """Message rows from text lines holding one envelope each (``spark.read.text`` or
+    ``spark.readStream.text`` output, column ``value``).
+
+    Files written by a connector carry no log position, so the line's file and position
+    stand in for it: topic (given or null), log_partition 0, log_offset a unique
+    increasing id, msg_key null, log_ts the time the line was read.
+    """
+    return lines.select(F.lit(topic).cast("string").alias("topic"),
+                        F.lit(0).alias("log_partition"),
+                        F.monotonically_increasing_id().alias("log_offset"),
+                        F.lit(None).cast("string").alias("msg_key"),
+                        F.col("value"), F.current_timestamp().alias("log_ts"))
+
+
 def envelope_schema(snapshot: bool = False, after_keys: bool = False) -> T.StructType:
     """The fixed envelope schema; optional parts are decoded only when a job uses them."""
     source_fields = [T.StructField(n, T.StringType()) for n in ("db", "schema", "table")]

@@ -105,3 +105,14 @@ def test_record_json_keeps_digits(spark):
                                   F.col("data")).alias("j")).first().j
     assert "12345678901234567890.123" in text
     assert json.loads(text)["type"] == "insert"
+
+
+def test_envelope_lines_source(spark, tmp_path):
+    from changelens.sources.messages import envelope_lines
+    path = tmp_path / "changes.jsonl"
+    path.write_text("\n".join(ENVELOPES + ["", "null"]) + "\n")
+    msgs = envelope_lines(spark.read.text(str(path)), topic="shop")
+    ch = apply_scope(valid_changes(msgs), SCOPE)
+    rows = report_from_inserts(ch.where(F.col("op") == "c")).collect()
+    assert sorted((r.windowStart, r.windowEnd, r["count"], r.sinkType) for r in rows) == \
+        sorted(REPORT)
