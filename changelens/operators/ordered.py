@@ -47,10 +47,12 @@ def prefix_extreme(df: DataFrame, group: Sequence[str], order_col: str, value_co
 
 
 def neighbour(df: DataFrame, group: Sequence[str], order_col: str, carry: Sequence[str],
-              width: int, direction: str = "prev", prefix: str | None = None) -> DataFrame:
+              width: int, direction: str = "prev", prefix: str | None = None,
+              tie_cols: Sequence[str] = ()) -> DataFrame:
     """Attach the previous (or next) row's ``carry`` columns within each group.
 
-    Order is ``order_col`` ascending, which must be unique within a group. Columns are
+    Order is ``order_col`` then ``tie_cols`` ascending, which together must be unique
+    within a group; ``order_col`` must be numeric (chunks are cut on it). Columns are
     named ``<prefix><col>`` (default prefix ``prev_`` / ``next_``); null when there is no
     such row.
     """
@@ -59,8 +61,9 @@ def neighbour(df: DataFrame, group: Sequence[str], order_col: str, carry: Sequen
     pfx = prefix if prefix is not None else f"{direction}_"
     g = list(group)
     cols = list(carry)
+    order = [order_col, *tie_cols]
     with_chunk = df.withColumn("_chunk", _chunk(order_col, width))
-    w = Window.partitionBy(*g, "_chunk").orderBy(order_col)
+    w = Window.partitionBy(*g, "_chunk").orderBy(*order)
     shift = F.lag if direction == "prev" else F.lead
     local = with_chunk
     for c in cols:
@@ -70,8 +73,7 @@ def neighbour(df: DataFrame, group: Sequence[str], order_col: str, carry: Sequen
     # first row for "next" lookups.
     edge = F.max_by if direction == "prev" else F.min_by
     summary = with_chunk.groupBy(*g, "_chunk").agg(
-        edge(F.struct(F.col(order_col).alias("_o"), *[F.col(c) for c in cols]),
-             F.col(order_col)).alias("_edge"))
+        edge(F.struct(*[F.col(c) for c in cols]), F.struct(*order)).alias("_edge"))
     wc = Window.partitionBy(*g).orderBy("_chunk")
     summary = summary.withColumn("_nb", shift("_edge").over(wc)).drop("_edge")
     out = local.join(summary, on=[*g, "_chunk"], how="left")

@@ -191,3 +191,34 @@ def test_schema_drift_fields_brute_force(spark, request, where):
     for r in ingest.schema_drift_fields(spark, d).collect():
         got[(r.database, r.table, r.field)] = (r.rows, r.null_rows)
     assert got == {k: v[:2] for k, v in want.items()}
+
+
+@pytest.mark.parametrize("where", ["odd_dir", "sf001"])
+def test_update_field_churn_brute_force(spark, request, where):
+    d = request.getfixturevalue(where)
+    seen, by_key = set(), {}
+    for m in _messages(d):
+        env = _valid(m["value"])
+        pos = (m["topic"], m["log_partition"], m["log_offset"])
+        if env is None or env["op"] not in ("c", "u", "r") or m["msg_key"] is None or pos in seen:
+            continue
+        seen.add(pos)
+        src = env["source"]
+        key = (src["db"], src["schema"], src["table"], m["msg_key"])
+        after = env.get("after") if isinstance(env.get("after"), dict) else {}
+        order = (env["ts_ms"], m["log_ts"], m["log_partition"], m["log_offset"])
+        by_key.setdefault(key, []).append((order, env["op"], after))
+    changed, compared = {}, {}
+    for key, lst in by_key.items():
+        lst.sort(key=lambda x: x[0])
+        for (_, _, prev), (_, op, cur) in zip(lst, lst[1:]):
+            if op != "u":
+                continue
+            table = key[:3]
+            compared[table] = compared.get(table, 0) + 1
+            for f in set(prev) | set(cur):
+                if (f in prev) != (f in cur) or _canon(prev.get(f)) != _canon(cur.get(f)):
+                    changed[table + (f,)] = changed.get(table + (f,), 0) + 1
+    got = {(r.database, r.schema_name, r.table, r.field): (r.changed, r.compared)
+           for r in rows.update_field_churn(spark, d).collect()}
+    assert got == {k: (v, compared[k[:3]]) for k, v in changed.items()}
