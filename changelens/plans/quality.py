@@ -9,11 +9,11 @@ one hot topic or row key never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelens.functions.ops import DELETE
-from changelens.functions.timefmt import utc_day
+from changelens.functions.timefmt import MS_PER_HOUR, floor_to, ms_to_ts, utc_day
 from changelens.operators.ordered import neighbour, prefix_extreme
 from changelens.operators.quantiles import approx_percentiles, nearest_rank_percentiles
 from changelens.plans.common import CLASSIFIED_MESSAGES_SQL, VALID_CHANGES_SQL
@@ -204,3 +204,47 @@ SELECT database, day, max(n) AS n,
        count(*) FILTER (WHERE lag_ms > 600000) AS over_10min
 FROM r GROUP BY ALL
 """
+
+
+def lsn_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replication position per database and hour: how far the log sequence number moved.
+
+    One row per (database, hour of event time) with a change carrying an LSN: changes,
+    min_lsn, max_lsn, prior_max_lsn (largest LSN of the database's earlier hours, null in
+    its first hour), regressed (max_lsn below prior_max_lsn, as after a slot reset) and
+    quiet_hours_before (hours without any change since the previous active hour). The
+    ordered step runs over hourly summaries, bounded by the time span, not by changes.
+    """
+    ch = valid_changes(read_messages(spark, tables_dir), on_malformed="drop", lsn=True) \
+        .where(F.col("lsn").isNotNull())
+    hourly = ch.groupBy("database", floor_to("ts_ms", MS_PER_HOUR).alias("hour_ms")).agg(
+        F.count(F.lit(1)).alias("changes"), F.min("lsn").alias("min_lsn"),
+        F.max("lsn").alias("max_lsn"))
+    w = Window.partitionBy("database").orderBy("hour_ms")
+    out = hourly.withColumn("prior_max_lsn", F.max("max_lsn").over(
+        w.rowsBetween(Window.unboundedPreceding, -1))) \
+        .withColumn("_prev_hour", F.lag("hour_ms").over(w))
+    return out.select(
+        "database", ms_to_ts("hour_ms").alias("hour"), "changes", "min_lsn", "max_lsn",
+        "prior_max_lsn",
+        F.coalesce(F.col("max_lsn") < F.col("prior_max_lsn"), F.lit(False)).alias("regressed"),
+        F.coalesce(((F.col("hour_ms") - F.col("_prev_hour")) / F.lit(MS_PER_HOUR) - 1)
+                   .cast("bigint"), F.lit(0)).alias("quiet_hours_before"))
+
+
+LSN_PROGRESS_SQL = "WITH " + VALID_CHANGES_SQL + """,
+h AS (SELECT database, ts_ms // 3600000 * 3600000 AS hour_ms, count(*) AS changes,
+             min(CAST(json_extract(value, '$.source.lsn') AS BIGINT)) AS min_lsn,
+             max(CAST(json_extract(value, '$.source.lsn') AS BIGINT)) AS max_lsn
+      FROM changes WHERE json_extract(value, '$.source.lsn') IS NOT NULL
+        AND json_type(value, '$.source.lsn') <> 'NULL'
+      GROUP BY ALL)
+SELECT database, make_timestamp(hour_ms * 1000) AS hour, changes, min_lsn, max_lsn,
+       max(max_lsn) OVER (PARTITION BY database ORDER BY hour_ms
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_lsn,
+       coalesce(max_lsn < max(max_lsn) OVER (PARTITION BY database ORDER BY hour_ms
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS regressed,
+       coalesce((hour_ms - lag(hour_ms) OVER (PARTITION BY database ORDER BY hour_ms))
+                // 3600000 - 1, 0) AS quiet_hours_before
+FROM h
+"""

@@ -86,11 +86,14 @@ def envelope_lines(lines: DataFrame, topic: str | None = None) -> DataFrame:
                         F.col("value"), F.current_timestamp().alias("log_ts"))
 
 
-def envelope_schema(snapshot: bool = False, after_keys: bool = False) -> T.StructType:
+def envelope_schema(snapshot: bool = False, after_keys: bool = False,
+                    lsn: bool = False) -> T.StructType:
     """The fixed envelope schema; optional parts are decoded only when a job uses them."""
     source_fields = [T.StructField(n, T.StringType()) for n in ("db", "schema", "table")]
     if snapshot:
         source_fields.append(T.StructField("snapshot", T.StringType()))
+    if lsn:
+        source_fields.append(T.StructField("lsn", T.LongType()))
     fields = [
         T.StructField("op", T.StringType()),
         T.StructField("ts_ms", T.LongType()),
@@ -107,7 +110,7 @@ def _is_tombstone(value: Column) -> Column:
 
 
 def parse_envelopes(messages: DataFrame, snapshot: bool = False,
-                    after_keys: bool = False) -> DataFrame:
+                    after_keys: bool = False, lsn: bool = False) -> DataFrame:
     """Add the decoded envelope fields and the validity class ``status``.
 
     Added columns: database, schema_name, table, op, ts_ms, status, and when asked,
@@ -120,7 +123,7 @@ def parse_envelopes(messages: DataFrame, snapshot: bool = False,
     inline into later filters, so status tests never re-parse the text. Text that is not
     blank never parses to a null struct: it either decodes or fills the corrupt column.
     """
-    env = F.from_json(F.col("value"), envelope_schema(snapshot, after_keys),
+    env = F.from_json(F.col("value"), envelope_schema(snapshot, after_keys, lsn),
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     df = messages.select(*messages.columns, F.inline_outer(F.array(env)))
     src = F.col("source")
@@ -142,6 +145,8 @@ def parse_envelopes(messages: DataFrame, snapshot: bool = False,
     ]
     if snapshot:
         cols.append(src["snapshot"].alias("snapshot"))
+    if lsn:
+        cols.append(src["lsn"].alias("lsn"))
     if after_keys:
         cols.append(F.coalesce(F.size(F.col("after")), F.lit(0)).alias("n_after_fields"))
         cols.append(F.col("after").alias("after_fields"))
@@ -150,7 +155,7 @@ def parse_envelopes(messages: DataFrame, snapshot: bool = False,
 
 def valid_changes(messages: DataFrame, on_malformed: str = "fail", snapshot: bool = False,
                   after_keys: bool = False, keep_value: bool = False,
-                  extra: tuple[str, ...] = ()) -> DataFrame:
+                  extra: tuple[str, ...] = (), lsn: bool = False) -> DataFrame:
     """Normalised change records of the valid messages; tombstones are skipped.
 
     By default the job stops at the first malformed envelope (``on_malformed="fail"``);
@@ -162,7 +167,7 @@ def valid_changes(messages: DataFrame, on_malformed: str = "fail", snapshot: boo
     """
     if on_malformed not in ("drop", "fail"):
         raise ValueError("on_malformed must be 'drop' or 'fail'")
-    parsed = parse_envelopes(messages, snapshot=snapshot, after_keys=after_keys)
+    parsed = parse_envelopes(messages, snapshot=snapshot, after_keys=after_keys, lsn=lsn)
     if on_malformed == "fail":
         parsed = parsed.where(
             F.when(F.col("status").isin(*MALFORMED_REASONS),
@@ -177,6 +182,8 @@ def valid_changes(messages: DataFrame, on_malformed: str = "fail", snapshot: boo
             ms_to_ts("ts_ms").alias("arrival_ts")]
     if snapshot:
         cols.append("snapshot")
+    if lsn:
+        cols.append("lsn")
     if after_keys:
         cols += ["n_after_fields", "after_fields"]
     if keep_value:

@@ -15,6 +15,7 @@ CASES = [
     (quality.tombstone_pairing, quality.TOMBSTONE_PAIRING_SQL),
     (quality.message_health_by_topic, quality.MESSAGE_HEALTH_BY_TOPIC_SQL),
     (quality.capture_lag_by_database, quality.CAPTURE_LAG_BY_DATABASE_SQL),
+    (quality.lsn_progress, quality.LSN_PROGRESS_SQL),
 ]
 
 
