@@ -31,7 +31,7 @@ from changelens.plans.bursts import DEFAULT_GAP_MS
 from changelens.plans.ingest import RECORD_COLUMNS, records_of
 from changelens.plans.mix import changes_by_table_hour
 from changelens.sinks.report_table import append_report_jdbc
-from changelens.sources.messages import quarantined, spread, valid_changes
+from changelens.sources.messages import quarantined, valid_changes
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -43,6 +43,8 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 DEFAULT_DELAY = "12 hours"
+# Tasks sharing the writes of one (database, day) partition of the record table.
+WRITE_SALT = 4
 DEFAULT_TRIGGER = "10 seconds"
 
 
@@ -202,32 +204,34 @@ def start_burst_sessions(messages: DataFrame, sink_path: str | None, checkpoint:
 # Continuous ingest
 # ---------------------------------------------------------------------------------------
 
-def _write_batch_idempotent(df: DataFrame, path: str, batch_id: int, partitions: list[str]) -> None:
-    """Write one micro-batch so that a replay of the same batch replaces, not repeats, it."""
-    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if partitions:
-        out = out.hint("rebalance", *partitions)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions, "batch_id").parquet(path))
-
-
 def start_ingest(messages: DataFrame, records_path: str, quarantine_path: str, checkpoint: str,
-                 trigger: Trigger | None = None) -> StreamingQuery:
+                 trigger: Trigger | None = None,
+                 spread_to: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Continuously write normalised records (partitioned by database and day) and the
-    quarantine. Each micro-batch is parsed once and written to both tables; output is
-    keyed by batch id, so a batch replayed after a failure overwrites its own files."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
-        try:
-            rec = records_of(batch).withColumn("day", utc_day("ts_ms"))
-            _write_batch_idempotent(rec, records_path, batch_id, ["database", "day"])
-            _write_batch_idempotent(quarantined(batch), quarantine_path, batch_id, [])
-        finally:
-            batch.unpersist()
-
-    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (trigger or Trigger()).apply(writer).start()
+    quarantine, each input row once.
+
+    Two queries over the same source, each with a file sink and its own checkpoint
+    folder (``<checkpoint>/records``, ``<checkpoint>/quarantine``): the sink's log of
+    committed batches makes a batch replayed after a stop or failure land only once,
+    and nothing already written is ever replaced. ``spread_to`` redistributes each
+    micro-batch over that many tasks before parsing, for sources that deliver a batch
+    in fewer splits than there are cores.
+    """
+    if spread_to:
+        messages = messages.repartition(spread_to)
+    # Cluster rows by output partition so each (database, day) is written by a few tasks,
+    # not by every task; the salt keeps one hot database-day from landing on one task.
+    salt = F.pmod(F.xxhash64("topic", "log_partition", "log_offset"), F.lit(WRITE_SALT))
+    records = records_of(messages).withColumn("day", utc_day("ts_ms")) \
+        .repartition("database", "day", salt)
+    rec_writer = (records.writeStream.format("parquet").outputMode("append")
+                  .partitionBy("database", "day").option("path", records_path)
+                  .option("checkpointLocation", f"{checkpoint}/records"))
+    bad_writer = (quarantined(messages).writeStream.format("parquet").outputMode("append")
+                  .option("path", quarantine_path)
+                  .option("checkpointLocation", f"{checkpoint}/quarantine"))
+    trig = trigger or Trigger()
+    return trig.apply(rec_writer).start(), trig.apply(bad_writer).start()
 
 
 def read_records(spark: SparkSession, records_path: str) -> DataFrame:
@@ -240,11 +244,16 @@ def read_records(spark: SparkSession, records_path: str) -> DataFrame:
 
 def start_running_counts(rows: DataFrame, sink_path: str, checkpoint: str,
                          trigger: Trigger | None = None) -> StreamingQuery:
-    """Write the groups changed in each trigger, with their running values, to a table
-    keyed by batch id; :func:`read_latest` resolves each group's latest values."""
+    """Append the groups changed in each trigger, with their running values and the
+    batch id, to a table; :func:`read_latest` resolves each group's latest values.
+
+    A batch replayed after a failure appends the same rows again under the same batch
+    id, which leaves every group's latest values unchanged.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_idempotent(batch, sink_path, batch_id, [])
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+            .write.mode("append").parquet(sink_path)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write) \
         .option("checkpointLocation", checkpoint)
