@@ -56,7 +56,7 @@ class CaptureScope:
         return cond
 
 
-# The scope both reference jobs use: schema public, every table in it.
+# The default capture scope of the report and burst jobs: schema public, every table in it.
 PUBLIC_SCOPE = CaptureScope(database=None, schemas=["public"], tables=["public.*"])
 
 

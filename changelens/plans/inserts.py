@@ -83,10 +83,10 @@ def insert_rate_report(spark: SparkSession, tables_dir: str,
 
 def legacy_insert_report(spark: SparkSession, tables_dir: str,
                          database: str = "storefront") -> DataFrame:
-    """The original job's literal output for one database: 10-second and hourly rows only.
+    """The report as a single-database job writes it: 10-second and hourly rows only.
 
-    The original daily trigger never fired, so no day rows are produced. The database
-    filter runs before the aggregation.
+    A job started for one database (named on its command line) reports only that
+    database and emits no day rows. The database filter runs before the aggregation.
     """
     scope = CaptureScope(database=database, schemas=PUBLIC_SCOPE.schemas,
                          tables=PUBLIC_SCOPE.tables)

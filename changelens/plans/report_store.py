@@ -1,6 +1,6 @@
 """Jobs over the stored insert-rate report table (``metric_rows``).
 
-After a restart, the original job re-appended windows it had already written, sometimes
+After a restart, a report writer may re-append windows it had already written, sometimes
 with another count. These jobs read the table as consumers should (one row per window,
 latest write winning), find the replayed windows, check stored hourly rows against the
 10-second rows, and merge new report rows into the table on the window key.

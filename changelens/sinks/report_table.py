@@ -3,7 +3,7 @@
 The report table has the columns ``databases, windowStart, windowEnd, count, systemTime,
 sinkType``. Two write modes exist:
 
-* append -- a plain insert, the original job's behaviour. Rows go out in batches of at
+* append -- a plain insert, as the insert-rate job writes. Rows go out in batches of at
   most ``batch_size`` rows; each batch is written by one Spark task, so a failed batch
   is retried by the task retry policy (``spark.task.maxFailures``, 1 + ``retries``) and
   a batch is never committed twice: JDBC batches run in one transaction per task, file
