@@ -84,11 +84,6 @@ def kafka_messages(kafka_df: DataFrame) -> DataFrame:
         F.col("timestamp").alias("log_ts"))
 
 
-def _timed_changes(messages: DataFrame, scope: CaptureScope | None, delay: str) -> DataFrame:
-    ch = apply_scope(valid_changes(messages, on_malformed="drop"), scope)
-    return ch.withWatermark("arrival_ts", delay)
-
-
 def _window_text(c: Column) -> Column:
     return utc_text(ts_to_ms(c))
 
@@ -100,11 +95,20 @@ def _window_text(c: Column) -> Column:
 def insert_report_stream(messages: DataFrame, scope: CaptureScope | None = PUBLIC_SCOPE,
                          delay: str = DEFAULT_DELAY, grains=REPORT_GRAINS) -> DataFrame:
     """Streaming report rows, one per closed window holding at least one insert."""
-    timed = _timed_changes(messages, scope, delay)
+    return insert_report_from_changes(apply_scope(valid_changes(messages, on_malformed="drop"),
+                                                  scope), delay, grains)
+
+
+def insert_report_from_changes(changes: DataFrame, delay: str = DEFAULT_DELAY,
+                               grains=REPORT_GRAINS) -> DataFrame:
+    """The streaming report over already parsed, scoped changes (database, type,
+    arrival_ts) -- for example the record table the ingest stream writes, read with
+    :func:`record_stream`, so a deployment parses each envelope once for all its jobs."""
+    timed = changes.select("database", "type", "arrival_ts").withWatermark("arrival_ts", delay)
     parts = []
     for size_ms, label in grains:
         agg = (timed.groupBy("database", F.window("arrival_ts", f"{size_ms // 1000} seconds"))
-               .agg(F.count_if(F.col("op") == INSERT).alias("count"))
+               .agg(F.count_if(F.col("type") == "insert").alias("count"))
                .where(F.col("count") > 0))
         parts.append(agg.select(
             F.col("database").alias("databases"),
@@ -119,6 +123,18 @@ def insert_report_stream(messages: DataFrame, scope: CaptureScope | None = PUBLI
     return out.select(*REPORT_COLUMNS)
 
 
+def record_stream(spark: SparkSession, records_path: str) -> DataFrame:
+    """Stream the normalised record table written by :func:`start_ingest`."""
+    schema = T.StructType([
+        T.StructField("topic", T.StringType()), T.StructField("log_partition", T.IntegerType()),
+        T.StructField("log_offset", T.LongType()), T.StructField("schema_name", T.StringType()),
+        T.StructField("table", T.StringType()), T.StructField("type", T.StringType()),
+        T.StructField("ts_ms", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
+        T.StructField("data", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("database", T.StringType()), T.StructField("day", T.DateType())])
+    return spark.readStream.schema(schema).parquet(records_path)
+
+
 def start_insert_report(messages: DataFrame, sink_path: str, checkpoint: str,
                         trigger: Trigger | None = None, delay: str = DEFAULT_DELAY,
                         scope: CaptureScope | None = PUBLIC_SCOPE) -> StreamingQuery:
@@ -168,17 +184,24 @@ def dropped_late_rows(query: StreamingQuery) -> int:
 
 def burst_session_stream(messages: DataFrame, scope: CaptureScope | None = PUBLIC_SCOPE,
                          delay: str = DEFAULT_DELAY, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
-    """Streaming burst sessions of read changes, one row per closed session.
+    """Streaming burst sessions of read changes, one row per closed session."""
+    return burst_sessions_from_changes(
+        apply_scope(valid_changes(messages, on_malformed="drop"), scope), delay, gap_ms)
+
+
+def burst_sessions_from_changes(changes: DataFrame, delay: str = DEFAULT_DELAY,
+                                gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """Burst sessions over already parsed, scoped changes (database, type, arrival_ts).
 
     Changes of other types share the watermark but sit in their own session group (the
     ``is_read`` key), so they can never join or extend a burst.
     """
-    timed = _timed_changes(messages, scope, delay)
+    timed = changes.select("database", "type", "arrival_ts").withWatermark("arrival_ts", delay)
     # Keep read sessions by an aggregate, not by the grouping key: a filter on the key
     # would be pushed below the watermark and other rows would stop moving it.
-    agg = (timed.groupBy("database", (F.col("op") == READ).alias("is_read"),
+    agg = (timed.groupBy("database", (F.col("type") == "read").alias("is_read"),
                          F.session_window("arrival_ts", f"{gap_ms} milliseconds"))
-           .agg(F.count_if(F.col("op") == READ).alias("count"))
+           .agg(F.count_if(F.col("type") == "read").alias("count"))
            .where(F.col("count") > 0))
     return agg.select("database", F.col("session_window.start").alias("session_start"),
                       F.col("session_window.end").alias("session_end"),
