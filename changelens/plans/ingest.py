@@ -57,9 +57,17 @@ def change_log_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     return records
 
 
-def change_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every malformed message with its rejection reason (tombstones are not rejected)."""
-    return quarantined(read_messages(spark, tables_dir))
+def change_log_quarantine(spark: SparkSession, tables_dir: str,
+                          out_path: str | None = None) -> DataFrame:
+    """Every malformed message with its rejection reason (tombstones are not rejected).
+
+    With ``out_path`` the rejected messages are also appended to the quarantine table
+    there.
+    """
+    rejected = quarantined(read_messages(spark, tables_dir))
+    if out_path is not None:
+        write_quarantine(rejected, out_path)
+    return rejected
 
 
 def capture_scope(spark: SparkSession, tables_dir: str, database: str = "storefront",

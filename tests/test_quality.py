@@ -55,3 +55,18 @@ def test_approx_lag_within_rank_error(spark, sf01):
             target = -(-int(p * 100) * n // 100)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_quarantine_table_is_written(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "quarantine")
+    rejected = ingest.change_log_quarantine(spark, odd_dir, out_path=out)
+    stored = spark.read.parquet(out)
+    assert sorted(stored.collect()) == sorted(rejected.collect())
+    assert stored.count() > 0
+
+
+def test_burst_messages_are_printed(spark, sf001, capsys):
+    from changelens.plans import bursts
+    out = bursts.snapshot_burst_sessions(spark, sf001, print_messages=True)
+    printed = capsys.readouterr().out
+    assert printed.count("窗口的大小是：") == out.count()
