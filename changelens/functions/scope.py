@@ -18,13 +18,6 @@ def anchored(pattern: str) -> str:
     return f"(?i)^(?:{pattern})$"
 
 
-def split_patterns(text: str | None) -> list[str]:
-    """Split a comma-separated pattern list, trimming white space around each entry."""
-    if text is None:
-        return []
-    return [p.strip() for p in text.split(",") if p.strip()]
-
-
 def matches_any(value: Column, patterns: list[str]) -> Column:
     """True when ``value`` fully matches one of ``patterns``."""
     if not patterns:

@@ -20,8 +20,8 @@ from changelens.functions.ops import INSERT
 from changelens.functions.report import midnight_minute, report_rows
 from changelens.functions.scope import PUBLIC_SCOPE, CaptureScope
 from changelens.functions.timefmt import MS_PER_DAY, MS_PER_HOUR, ms_to_ts, utc_day
-from changelens.operators.windows import (EVENT_TIME_SIZES, REPORT_GRAINS, multi_grain_counts,
-                                          typed_windows, window_counts_ms)
+from changelens.operators.windows import (EVENT_TIME_SIZES, REPORT_GRAINS, grain_label_col,
+                                          multi_grain_counts, typed_windows, window_counts_ms)
 from changelens.plans.common import SCOPED_CHANGES_SQL, changes_of
 from changelens.sinks.report_table import append_report_files
 
@@ -38,13 +38,14 @@ def inserts_only(changes: DataFrame) -> DataFrame:
 
 def report_from_inserts(inserts: DataFrame, grains: Sequence[tuple[int, str]] = REPORT_GRAINS,
                         system_time: Column | None = None) -> DataFrame:
-    """The insert-rate report rows for ``grains`` ((size_ms, label) pairs)."""
+    """The insert-rate report rows for the window sizes of ``grains``.
+
+    ``sinkType`` follows from each window's length in whole minutes: under 60 is
+    ``minute``, under 1440 ``hour``, otherwise ``day``.
+    """
     sizes = [g[0] for g in grains]
     counts = multi_grain_counts(inserts, KEYS, sizes)
-    label = None
-    for size, name in grains:
-        cond = F.col("size_ms") == F.lit(size)
-        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+    label = grain_label_col(F.col("start_ms"), F.col("end_ms"))
     return report_rows(counts.withColumn("sinkType", label), system_time=system_time)
 
 

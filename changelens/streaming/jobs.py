@@ -26,7 +26,7 @@ from changelens.functions.ops import INSERT, READ
 from changelens.functions.report import REPORT_COLUMNS, burst_message
 from changelens.functions.scope import PUBLIC_SCOPE, CaptureScope, apply_scope
 from changelens.functions.timefmt import emission_text, ts_to_ms, utc_day, utc_text
-from changelens.operators.windows import REPORT_GRAINS
+from changelens.operators.windows import REPORT_GRAINS, grain_label
 from changelens.plans.bursts import DEFAULT_GAP_MS
 from changelens.plans.ingest import RECORD_COLUMNS, records_of
 from changelens.plans.mix import changes_by_table_hour
@@ -106,7 +106,7 @@ def insert_report_from_changes(changes: DataFrame, delay: str = DEFAULT_DELAY,
     :func:`record_stream`, so a deployment parses each envelope once for all its jobs."""
     timed = changes.select("database", "type", "arrival_ts").withWatermark("arrival_ts", delay)
     parts = []
-    for size_ms, label in grains:
+    for size_ms, _ in grains:
         agg = (timed.groupBy("database", F.window("arrival_ts", f"{size_ms // 1000} seconds"))
                .agg(F.count_if(F.col("type") == "insert").alias("count"))
                .where(F.col("count") > 0))
@@ -116,7 +116,7 @@ def insert_report_from_changes(changes: DataFrame, delay: str = DEFAULT_DELAY,
             _window_text(F.col("window.end")).alias("windowEnd"),
             F.col("count").cast("bigint").alias("count"),
             emission_text().alias("systemTime"),
-            F.lit(label).alias("sinkType")))
+            F.lit(grain_label(size_ms)).alias("sinkType")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

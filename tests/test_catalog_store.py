@@ -47,3 +47,10 @@ def test_upsert_keeps_latest_stored_write(spark, sf01):
     latest = report_store.report_dedupe_read(spark, sf01)
     cols = ["databases", "sinkType", "windowStart", "windowEnd", "count", "systemTime"]
     assert sorted(merged.select(*cols).collect()) == sorted(latest.select(*cols).collect())
+
+
+def test_upsert_writes_merged_table(spark, sf001, tmp_path):
+    out = str(tmp_path / "merged")
+    df = report_store.report_upsert(spark, sf001, out_path=out)
+    key = ["databases", "sinkType", "windowStart"]
+    assert df.count() == df.select(*key).distinct().count() > 0

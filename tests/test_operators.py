@@ -133,3 +133,11 @@ def test_multi_grain_rollup_equals_direct(spark):
             s = t - t % size
             want[s] = want.get(s, 0) + 1
         assert {r.start_ms: r["count"] for r in got if r.size_ms == size} == want
+
+
+def test_sessions_equal_window_definition_on_log(spark, sf01):
+    from changelens.plans.bursts import snapshot_reads
+    reads = snapshot_reads(spark, sf01)
+    a = sessions.sessions(reads, ["database"], 5000).collect()
+    b = sessions.sessions_by_window(reads, ["database"], 5000).collect()
+    assert sorted(a) == sorted(b)
