@@ -150,3 +150,44 @@ WHERE NOT EXISTS (SELECT 1 FROM table_catalog k
                     AND lower(trim(k.table_name)) = lower(trim(c."table")))
 GROUP BY ALL
 """
+
+
+def snapshot_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every registered table: how much of it the initial snapshot delivered.
+
+    Snapshot reads match a registry entry by trimmed, case-insensitive names. One row per
+    registry entry: est_rows (the registry's estimate), snapshot_rows (distinct row keys
+    read, or read rows for tables without a key), finished (a read carrying the
+    snapshot's ``last`` marker was seen) and coverage (snapshot_rows / est_rows; null
+    without an estimate).
+    """
+    reads = changes_of(spark, tables_dir, scope=None, ops=("r",), snapshot=True)
+    reads = _with_match_key(reads, *TABLE_KEY)
+    per_table = reads.groupBy(*MATCH_KEY).agg(
+        F.count_distinct("msg_key").alias("_keys"),
+        F.count_if(F.col("msg_key").isNull()).alias("_keyless"),
+        F.max(F.col("snapshot") == F.lit("last")).alias("finished"))
+    cat = _with_match_key(table(spark, tables_dir, "table_catalog"),
+                          "db_name", "schema_name", "table_name")
+    out = cat.join(per_table, MATCH_KEY, "left")
+    rows = (F.coalesce(F.col("_keys"), F.lit(0)) + F.coalesce(F.col("_keyless"), F.lit(0))) \
+        .cast("bigint")
+    return out.select(
+        "table_id", "db_name", "schema_name", "table_name", "est_rows",
+        rows.alias("snapshot_rows"),
+        F.coalesce(F.col("finished"), F.lit(False)).alias("finished"),
+        F.when(F.col("est_rows") > 0, rows / F.col("est_rows")).alias("coverage"))
+
+
+SNAPSHOT_COMPLETENESS_SQL = "WITH " + VALID_CHANGES_SQL + """,
+a AS (SELECT lower(trim(database)) AS d, lower(trim(schema_name)) AS s, lower(trim("table")) AS t,
+             count(DISTINCT msg_key) + count(*) FILTER (WHERE msg_key IS NULL) AS n,
+             bool_or(coalesce(snapshot = 'last', false)) AS finished
+      FROM changes WHERE op = 'r' GROUP BY ALL)
+SELECT k.table_id, k.db_name, k.schema_name, k.table_name, k.est_rows,
+       coalesce(a.n, 0) AS snapshot_rows, coalesce(a.finished, false) AS finished,
+       CASE WHEN k.est_rows > 0 THEN coalesce(a.n, 0) / k.est_rows END AS coverage
+FROM table_catalog k LEFT JOIN a
+  ON lower(trim(k.db_name)) = a.d AND lower(trim(k.schema_name)) = a.s
+ AND lower(trim(k.table_name)) = a.t
+"""

@@ -14,6 +14,7 @@ CASES = [
     (catalog.config_scoped_changes, catalog.CONFIG_SCOPED_CHANGES_SQL),
     (catalog.catalog_capture_coverage, catalog.CATALOG_CAPTURE_COVERAGE_SQL),
     (catalog.uncatalogued_tables, catalog.UNCATALOGUED_TABLES_SQL),
+    (catalog.snapshot_completeness, catalog.SNAPSHOT_COMPLETENESS_SQL),
     (report_store.report_dedupe_read, report_store.REPORT_DEDUPE_READ_SQL),
     (report_store.report_replay_conflicts, report_store.REPORT_REPLAY_CONFLICTS_SQL),
     (report_store.report_rollup_from_stored, report_store.REPORT_ROLLUP_FROM_STORED_SQL),
