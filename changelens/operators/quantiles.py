@@ -35,7 +35,20 @@ def nearest_rank_percentiles(df: DataFrame, group: Sequence[str], value_col: str
     ``value_col`` must be integral; ``chunk_width`` is the width of value-axis chunks.
     """
     g = list(group)
-    hist = df.groupBy(*g, F.col(value_col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    hist = histogram(df, g, value_col)
+    return percentiles_from_histogram(hist, g, percentiles, chunk_width)
+
+
+def histogram(df: DataFrame, group: Sequence[str], value_col: str) -> DataFrame:
+    """(group..., _v, _c): how many rows of each group hold each value."""
+    return df.groupBy(*group, F.col(value_col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+
+
+def percentiles_from_histogram(hist: DataFrame, group: Sequence[str],
+                               percentiles: Sequence[tuple[str, float]],
+                               chunk_width: int = 1000) -> DataFrame:
+    """Nearest-rank percentiles from a :func:`histogram`: group..., n, one column each."""
+    g = list(group)
     totals = hist.groupBy(*g).agg(F.sum("_c").cast("bigint").alias("n"))
     cum = prefix_sum(hist, g, "_v", "_c", "_cum", chunk_width).join(totals, on=g)
     aggs = [F.first("n").alias("n")]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from changelens.functions.ops import INSERT
 from changelens.functions.report import midnight_minute, report_rows
 from changelens.functions.scope import PUBLIC_SCOPE, CaptureScope
-from changelens.functions.timefmt import MS_PER_DAY, MS_PER_HOUR, ms_to_ts, utc_day
+from changelens.functions.timefmt import MS_PER_DAY, MS_PER_HOUR, floor_to, ms_to_ts, utc_day
 from changelens.operators.windows import (EVENT_TIME_SIZES, REPORT_GRAINS, grain_label_col,
                                           multi_grain_counts, typed_windows, window_counts_ms)
 from changelens.plans.common import SCOPED_CHANGES_SQL, changes_of
@@ -114,14 +114,18 @@ def inserts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def closed_day_counts(spark: SparkSession, tables_dir: str, as_of_ms: int | None = None) -> DataFrame:
     """Daily insert counts of completed days only: window_end at or before ``as_of``.
 
-    By default ``as_of`` is the latest event time of any valid in-scope change, computed
-    as a scalar subquery so the job stays one lazy plan.
+    By default ``as_of`` is the latest event time of any valid in-scope change. One
+    aggregation per (database, day) yields both the insert count and the latest event
+    time of any operation, so the log is parsed once; ``as_of`` is a scalar subquery over
+    that small aggregate, keeping the job one lazy plan.
     """
     changes = changes_of(spark, tables_dir)
-    daily = window_counts_ms(inserts_only(changes), KEYS, MS_PER_DAY)
-    limit = F.lit(as_of_ms) if as_of_ms is not None else \
-        changes.select(F.max("ts_ms")).scalar()
-    return typed_windows(daily.where(F.col("end_ms") <= limit), KEYS)
+    daily = changes.groupBy("database", floor_to("ts_ms", MS_PER_DAY).alias("start_ms")).agg(
+        F.count_if(F.col("op") == F.lit(INSERT)).alias("count"), F.max("ts_ms").alias("_last"))
+    limit = F.lit(as_of_ms) if as_of_ms is not None else daily.select(F.max("_last")).scalar()
+    closed = daily.where((F.col("count") > 0)
+                         & (F.col("start_ms") + F.lit(MS_PER_DAY) <= limit))
+    return typed_windows(closed.withColumn("end_ms", F.col("start_ms") + F.lit(MS_PER_DAY)), KEYS)
 
 
 def midnight_minute_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from changelens.functions.ops import DELETE
 from changelens.functions.timefmt import MS_PER_HOUR, floor_to, ms_to_ts, utc_day
 from changelens.operators.ordered import neighbour, prefix_extreme
-from changelens.operators.quantiles import approx_percentiles, nearest_rank_percentiles
+from changelens.operators.quantiles import (approx_percentiles, histogram,
+                                            percentiles_from_histogram)
 from changelens.plans.common import CLASSIFIED_MESSAGES_SQL, VALID_CHANGES_SQL
 from changelens.sources.messages import (MALFORMED_REASONS, TOMBSTONE, VALID,
                                          distinct_positions, parse_envelopes, read_messages,
@@ -118,12 +119,15 @@ def _lags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capture_lag_by_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact nearest-rank p50/p99 of the log-append delay per database and day."""
-    lags = _lags(spark, tables_dir)
-    pct = nearest_rank_percentiles(lags, ["database", "day"], "lag_ms",
-                                   [("p50_ms", 0.5), ("p99_ms", 0.99)])
-    extra = lags.groupBy("database", "day").agg(
-        F.max("lag_ms").alias("max_ms"),
-        F.count_if(F.col("lag_ms") > F.lit(LAG_ALERT_MS)).alias("over_10min"))
+    # One histogram of (database, day, lag) feeds the percentiles, the maximum and the
+    # alert count, so the log is parsed once.
+    hist = histogram(_lags(spark, tables_dir), ["database", "day"], "lag_ms")
+    pct = percentiles_from_histogram(hist, ["database", "day"],
+                                     [("p50_ms", 0.5), ("p99_ms", 0.99)])
+    extra = hist.groupBy("database", "day").agg(
+        F.max("_v").alias("max_ms"),
+        F.sum(F.when(F.col("_v") > F.lit(LAG_ALERT_MS), F.col("_c")).otherwise(F.lit(0)))
+        .cast("bigint").alias("over_10min"))
     return pct.join(extra, ["database", "day"]).select(
         "database", "day", "n", "p50_ms", "p99_ms", "max_ms", "over_10min")
 
