@@ -116,3 +116,24 @@ def test_envelope_lines_source(spark, tmp_path):
     rows = report_from_inserts(ch.where(F.col("op") == "c")).collect()
     assert sorted((r.windowStart, r.windowEnd, r["count"], r.sinkType) for r in rows) == \
         sorted(REPORT)
+
+
+def test_kafka_records_map_to_message_rows(spark):
+    from changelens.streaming.jobs import MESSAGE_SCHEMA, kafka_messages
+    # Made-up records shaped like a Kafka source's rows.
+    rows = [(b'{"id":1}', ENVELOPES[4].encode(), "shop.public.orders", 3, 17,
+             dt.datetime(2024, 1, 1, 0, 0, 21))]
+    kafka = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, "
+                                        "offset long, timestamp timestamp")
+    msgs = kafka_messages(kafka)
+    assert [(f.name, f.dataType) for f in msgs.schema.fields] == \
+        [(f.name, f.dataType) for f in MESSAGE_SCHEMA.fields]
+    ch = valid_changes(msgs).first()
+    assert (ch.log_partition, ch.log_offset, ch.msg_key, ch.type) == (3, 17, '{"id":1}', "insert")
+
+
+def test_report_rows_take_an_injected_emission_time(spark):
+    ch = apply_scope(valid_changes(messages_of(spark, ENVELOPES)), SCOPE)
+    rows = report_from_inserts(ch.where(F.col("op") == "c"),
+                               system_time=F.lit("2024-01-03 00:00:00")).collect()
+    assert {r.systemTime for r in rows} == {"2024-01-03 00:00:00"}
