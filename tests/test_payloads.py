@@ -222,3 +222,26 @@ def test_update_field_churn_brute_force(spark, request, where):
     got = {(r.database, r.schema_name, r.table, r.field): (r.changed, r.compared)
            for r in rows.update_field_churn(spark, d).collect()}
     assert got == {k: (v, compared[k[:3]]) for k, v in changed.items()}
+
+
+def test_late_insert_drops_brute_force(spark, odd_dir):
+    import re as _re
+    from changelens.plans import streams
+    delay = 12 * 3_600_000
+    public = _re.compile(r"(?i)^(?:public)$")
+    public_tables = _re.compile(r"(?i)^(?:public.*)$")
+    seen_max, want = None, set()
+    for m in _messages(odd_dir):  # rows in table order
+        env = _valid(m["value"])
+        if env is None:
+            continue
+        src = env["source"]
+        if not (public.match(src["schema"]) and public_tables.match(f'{src["schema"]}.{src["table"]}')):
+            continue
+        ts = env["ts_ms"]
+        if env["op"] == "c" and seen_max is not None and ts < seen_max - delay:
+            want.add((m["topic"], m["log_partition"], m["log_offset"]))
+        seen_max = ts if seen_max is None else max(seen_max, ts)
+    got = {(r.topic, r.log_partition, r.log_offset)
+           for r in streams.late_insert_drops(spark, odd_dir).collect()}
+    assert want and got == want
