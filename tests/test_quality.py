@@ -70,3 +70,12 @@ def test_burst_messages_are_printed(spark, sf001, capsys):
     out = bursts.snapshot_burst_sessions(spark, sf001, print_messages=True)
     printed = capsys.readouterr().out
     assert printed.count("窗口的大小是：") == out.count()
+
+
+@pytest.mark.parametrize("job,sql", [
+    (quality.out_of_order_changes, quality.OUT_OF_ORDER_CHANGES_SQL),
+    (quality.tombstone_pairing, quality.TOMBSTONE_PAIRING_SQL),
+], ids=["out_of_order_changes", "tombstone_pairing"])
+def test_offset_chunks_spanning_many_chunks(spark, odd_dir, monkeypatch, job, sql):
+    monkeypatch.setattr(quality, "OFFSET_CHUNK", 7)
+    assert_same(job(spark, odd_dir), odd_dir, sql)
