@@ -44,15 +44,21 @@ class LanguageModel:
         return e / e.sum(axis=1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], size: int = 16, epochs: int = 12,
+def train(texts: list[str], labels: list[str], size: int = 16, epochs: int = 5,
           seed: int = 3) -> LanguageModel:
     """Stochastic gradient descent over documents; a fifth is kept back to calibrate the
     probabilities and the rejection bound, above which 99% of the answers are right."""
     languages = sorted(set(labels))
     y = np.searchsorted(languages, labels)
-    bucket, row = subwords(pa.array(texts, pa.large_string()))
-    x = np.zeros((len(texts), BUCKETS), np.float32)
-    np.add.at(x, (row, bucket), 1)
+    x, at = np.zeros((len(texts), BUCKETS), np.float32), 0
+    for part in blocks(pa.record_batch([pa.array(texts, pa.large_string())], ["text"]), max_bytes=1 << 20):
+        bucket, row = subwords(part.column(0))
+        for first in range(0, part.num_rows, 256):
+            some = (row >= first) & (row < first + 256)
+            size = min(256, part.num_rows - first)
+            x[at + first:at + first + size] = np.bincount(
+                (row[some] - first) * BUCKETS + bucket[some], minlength=size * BUCKETS).reshape(size, BUCKETS)
+        at += part.num_rows
     x /= np.maximum(x.sum(axis=1, keepdims=True), 1)
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(texts))
@@ -111,7 +117,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             .mapInArrow(run, "doc_id long, lang_pred string, score double, accepted boolean"))
 
 
-def document_languages(spark: SparkSession, tables_dir: str, rows_per_language: int = 1000) -> DataFrame:
+def document_languages(spark: SparkSession, tables_dir: str, rows_per_language: int = 600) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones
     (at most ``rows_per_language`` texts of each language)."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")

@@ -26,6 +26,7 @@ SIMILARITY = 0.8
 BANDS, BAND_DRAWS = 12, 3
 COMMON = 0.01
 SLACK = 0.0025
+ROUNDS = 3
 
 
 @dataclass
@@ -168,7 +169,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     one document to keep. Classes join what a chain of similar texts connects.
 
     Within a band each text is compared with one leader, never with all. Bands whose texts
-    are still in several classes get other leaders, until no new link turns up.
+    are then still in several classes are gone through again with other leaders, ``ROUNDS``
+    times in all or until a round finds no link.
     """
     rarity = corpus_rarity(docs)
     marked = stored(band_keys(docs, rarity), "bands")
@@ -179,8 +181,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     wanted = nodes.join(keyed.select("node").distinct(), "node", "left_semi").select("node", F.col("first_id").alias("doc_id"))
     texts = stored(docs.select(F.col("doc_id").cast("long"), text_key().alias("node"), "text")
                    .join(wanted, ["node", "doc_id"], "left_semi").dropDuplicates(["node"]).select("node", "text"), "texts")
-    roots, round_ = None, 0
-    while True:
+    roots = None
+    for round_ in range(ROUNDS):
         members = keyed.withColumn("root", F.col("node")) if roots is None else (
             keyed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
         leaders = (members.groupBy("key").agg(
@@ -193,7 +195,6 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
             break
         roots = connected(links if roots is None else
                           links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
-        round_ += 1
     classes = nodes.select("node", "first_id")
     classes = classes.withColumn("root", F.col("node")) if roots is None else (
         classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))

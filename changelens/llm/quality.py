@@ -24,7 +24,7 @@ WORDS = 1 << 14
 SHAPES = 324
 SIZE = 32
 BLOCK = 1 << 20
-SAMPLE_ROWS = 6000
+SAMPLE_ROWS = 3000
 KEEP_FROM = 0.3
 
 

@@ -19,7 +19,7 @@ from changelens.llm.quality import scorer
 from changelens.llm.text import blocks, mix, range_hashes, text_bytes
 from changelens.llm.training import in_fold, training_sample
 
-SAMPLE_ROWS = 6000
+SAMPLE_ROWS = 3000
 MOST_TERMS = 200
 WINDOW_BYTES = 60
 REJECT_FROM = 0.7
@@ -37,45 +37,66 @@ def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
-def learn_terms(texts: pa.Array, toxic: np.ndarray, most: int = MOST_TERMS) -> list[tuple[bytes, bool]]:
-    """(term, whole): words, or stems of words, that mark toxic texts.
-
-    Terms are taken one by one, each the one that explains most toxic texts (those explained
-    already count half), as long as so many could not be found by chance.
-    """
+def _stems(texts: pa.Array):
+    """(key, row, start, end, whole) of the distinct words and stems of each text, and the
+    bytes that start and end refer to."""
     data, offsets = text_bytes(texts, lower=True)
     starts, ends, row = letter_runs(data, offsets)
-    keys, docs, spans = [], [], []
+    out = []
     for size in (0, *STEMS):
         at = np.flatnonzero(ends - starts >= max(size, 4))
         stop = starts[at] + size if size else ends[at]
         key = range_hashes(data, starts[at], stop) ^ np.uint64(size == 0)
-        pair = np.unique(mix(key ^ mix(row[at].astype(np.uint64))), return_index=True)[1]
-        keys.append(key[pair]), docs.append(row[at][pair])
-        spans.append(np.stack([starts[at][pair], stop[pair], np.full(len(pair), size == 0)], axis=1))
-    key, doc, span = np.concatenate(keys), np.concatenate(docs), np.concatenate(spans)
-    _, first, code = np.unique(key, return_index=True, return_inverse=True)
-    rate = toxic.mean()
-    least = max(4, int(np.ceil(np.log(max(len(first), 2)) / -np.log(rate))))
-    bad = np.bincount(code, toxic[doc], len(first))
-    clean = np.bincount(code, 1 - toxic[doc], len(first))
-    useful = (bad >= least) & (clean <= 0.02 * bad)
-    keep = useful[code]
-    code, doc = code[keep], doc[keep]
-    open_, terms = toxic.astype(float).copy(), []
-    length = span[first, 1] - span[first, 0] + 0.5 * span[first, 2]
-    taken = np.zeros(len(first), bool)
-    while len(terms) < most and len(code):
-        gain = np.where(taken, 0, np.bincount(code, open_[doc], len(first)) - 4 * clean * useful)
-        best = int(np.argmax(gain + length / 1000))
+        once = np.unique(mix(key ^ mix(row[at].astype(np.uint64))), return_index=True)[1]
+        out.append((key[once], row[at][once], starts[at][once], stop[once], np.full(len(once), size == 0)))
+    return [np.concatenate(c) for c in zip(*out)], data
+
+
+def learn_terms(texts: pa.Array, toxic: np.ndarray, most: int = MOST_TERMS) -> list[tuple[bytes, bool]]:
+    """(term, whole): words, or stems of words, that mark toxic texts.
+
+    Terms are taken one by one, each the one that explains most toxic texts (those explained
+    already count half), as long as so many could not be found by chance.
+    """
+    parts = list(blocks(pa.record_batch([texts], ["text"])))
+    first_row = np.cumsum([0] + [p.num_rows for p in parts])
+    # Most words are rare. A first pass counts toxic texts by hashed word, so that the second
+    # keeps only words that occur in enough of them.
+    often, words = np.zeros(1 << 22), 0
+    for part, at in zip(parts, first_row):
+        (key, row, *_), _ = _stems(part.column(0))
+        often += np.bincount((key >> np.uint64(42)).astype(np.int64), toxic[row + at], len(often))
+        words += len(key)
+    least = max(4, int(np.ceil(np.log(max(words, 2)) / -np.log(toxic.mean()))))
+    keys, docs, term_of = [], [], {}
+    for part, at in zip(parts, first_row):
+        (key, row, start, end, whole), data = _stems(part.column(0))
+        keep = often[(key >> np.uint64(42)).astype(np.int64)] >= least
+        keys.append(key[keep]), docs.append(row[keep] + at)
+        for k, i in zip(*np.unique(key[keep], return_index=True)):
+            if int(k) not in term_of:
+                j = np.flatnonzero(keep)[i]
+                term_of[int(k)] = data[start[j]:end[j]].tobytes(), bool(whole[j])
+    found, code = np.unique(np.concatenate(keys), return_inverse=True)
+    doc, terms, open_ = np.concatenate(docs), [], toxic.astype(float)
+    if not len(found):
+        return terms
+    every = [term_of[k] for k in found.tolist()]
+    length = np.array([len(term) + 0.5 * whole for term, whole in every])
+    bad = np.bincount(code, toxic[doc], len(found))
+    clean = np.bincount(code, 1 - toxic[doc], len(found))
+    taken = (bad < least) | (clean > 0.02 * bad)
+    while len(terms) < most and not taken.all():
+        gain = np.where(taken, 0, np.bincount(code, open_[doc], len(found)) - 4 * clean)
+        best = int(np.argmax(gain + length / 1000 * (gain > 0)))
         if gain[best] < least:
             break
-        a, b, whole = span[first[best]].tolist()
-        terms.append((data[a:b].tobytes(), bool(whole)))
-        open_[doc[code == best]] = 0.5
+        terms.append(every[best])
+        marked = np.zeros(len(toxic))
+        marked[doc[code == best]] = 1
+        open_ = np.where(marked > 0, 0.5, open_)
         # Longer and shorter forms of a taken term mark the same texts.
-        same = np.isin(doc, doc[code == best])
-        taken |= np.bincount(code, same, len(first)) >= 0.95 * np.maximum(bad, 1)
+        taken |= np.bincount(code, marked[doc], len(found)) >= 0.95 * np.maximum(bad, 1)
     return terms
 
 
