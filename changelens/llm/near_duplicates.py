@@ -27,6 +27,7 @@ BANDS, BAND_DRAWS = 12, 3
 COMMON = 0.01
 SLACK = 0.0025
 ROUNDS = 3
+LEADERS = 8
 
 
 @dataclass
@@ -169,8 +170,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     one document to keep. Classes join what a chain of similar texts connects.
 
     Within a band each text is compared with one leader, never with all. Bands whose texts
-    are then still in several classes are gone through again with other leaders, ``ROUNDS``
-    times in all or until a round finds no link.
+    are then still in several classes are gone through again with ``LEADERS`` others, from
+    different classes, ``ROUNDS`` times in all or until a round finds no link.
     """
     rarity = corpus_rarity(docs)
     marked = stored(band_keys(docs, rarity), "bands")
@@ -185,11 +186,14 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     for round_ in range(ROUNDS):
         members = keyed.withColumn("root", F.col("node")) if roots is None else (
             keyed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        salts = range(1) if roots is None else range(LEADERS * round_, LEADERS * (round_ + 1))
         leaders = (members.groupBy("key").agg(
-            F.min(F.struct(F.xxhash64("root" if round_ else "node", F.lit(round_)), F.xxhash64("node", F.lit(round_)),
-                           "node", "root")).alias("lead"), F.min("root").alias("x"), F.max("root").alias("y"))
-            .where("x <> y").select("key", F.col("lead.node").alias("a"), F.col("lead.root").alias("lead_root")))
-        pairs = members.join(leaders, "key").where("root <> lead_root").select("a", F.col("node").alias("b")).distinct()
+            F.min("root").alias("x"), F.max("root").alias("y"), F.array(*[
+                F.min(F.struct(F.xxhash64("root", F.lit(salt)).alias("h"), F.xxhash64("node", F.lit(salt)).alias("i"),
+                               "node", "root")) for salt in salts]).alias("leads"))
+            .where("x <> y").select("key", F.explode("leads").alias("lead")))
+        pairs = (members.join(leaders, "key").where("root <> lead.root")
+                 .select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct())
         links = stored(_verified(pairs, texts, rarity, least), "links")
         if links.isEmpty():
             break
