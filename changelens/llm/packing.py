@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,6 @@ SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
 
-@cache
 def fillings(window: int) -> np.ndarray:
     """All pairs and triples of lengths that add up to a window, one a row; pairs end in 0."""
     a, b = np.meshgrid(np.arange(1, window), np.arange(0, window), indexing="ij")
@@ -50,10 +48,9 @@ def repeat_counts(histogram: np.ndarray, patterns: np.ndarray, rounds: int = 30)
     return x
 
 
-def plan_fillings(lengths: np.ndarray, window: int) -> list[list[int]]:
-    """Groups of positions in ``lengths`` that each fill a window exactly."""
-    left = np.bincount(lengths, minlength=window + 1)
-    patterns = fillings(window)
+def plan_fillings(lengths: np.ndarray, patterns: np.ndarray) -> list[list[int]]:
+    """Groups of positions in ``lengths`` that each fill a window exactly, by ``fillings``."""
+    left = np.bincount(lengths, minlength=patterns.max(initial=0) + 1)
     patterns = patterns[((left[patterns] > 0) | (patterns == 0)).all(axis=1)]
     if not len(patterns):
         return []
@@ -84,7 +81,7 @@ class _Packer:
     """Holds the pieces of one task until they fill windows; emits rows of SCHEMA."""
 
     def __init__(self, window: int, first_id: int):
-        self.window, self.next_id = window, first_id
+        self.window, self.next_id, self.patterns = window, first_id, fillings(window)
         self.pieces: list[tuple] = []  # (doc_id, start, ids, doc_tokens)
         self.rows: list[tuple] = []
 
@@ -117,7 +114,7 @@ class _Packer:
     def pack(self, last: bool = False) -> None:
         lengths = np.array([len(p[2]) for p in self.pieces], np.int64)
         placed = set()
-        for group in plan_fillings(lengths, self.window):
+        for group in plan_fillings(lengths, self.patterns):
             self.emit([self.pieces[i] for i in group])
             placed.update(group)
         rest = sorted((p for i, p in enumerate(self.pieces) if i not in placed),

@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
 def blocks(batch: pa.RecordBatch, column: str = "text",
@@ -52,19 +51,29 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers
-    if len(_powers[0]) < n:
-        size = max(n, BLOCK_BYTES + 1)
-        out = []
+class _Powers:
+    """Powers of the hash base and of its inverse, kept within a process and never sent."""
+
+    def __init__(self):
+        self.tables = np.ones(1, np.uint64), np.ones(1, np.uint64)
+
+    def __reduce__(self):
+        return _Powers, ()
+
+    def __call__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.tables[0]) >= n:
+            return self.tables
+        size, out = max(n, BLOCK_BYTES + 1), []
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             table = np.full(size, base, np.uint64)
             table[0] = 1
             out.append(np.multiply.accumulate(table))
-        if size > 4 * BLOCK_BYTES:  # an unusually long text does not keep its tables
-            return tuple(out)
-        _powers = tuple(out)
-    return _powers
+        if size <= 4 * BLOCK_BYTES:  # an unusually long text does not keep its tables
+            self.tables = tuple(out)
+        return out[0], out[1]
+
+
+_power_tables = _Powers()
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
