@@ -64,6 +64,6 @@ def regex_full_match(value: Column, pattern_list: Column) -> Column:
     Each trimmed entry is used as an anchored, case-insensitive regex; the value matches
     when any entry matches. Evaluated in the JVM with higher-order functions.
     """
-    entries = F.filter(F.transform(F.split(pattern_list, ","), lambda p: F.trim(p)),
+    entries = F.filter(F.transform(F.split(pattern_list, ","), lambda p: F.regexp_replace(p, r"^\s+|\s+$", "")),
                        lambda p: F.length(p) > 0)
     return F.exists(entries, lambda p: F.regexp_like(value, F.concat(F.lit("(?i)^(?:"), p, F.lit(")$"))))

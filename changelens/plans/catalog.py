@@ -57,7 +57,7 @@ def config_scoped_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _norm(c: str):
-    return F.lower(F.trim(F.col(c)))
+    return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
 
 
 def _table_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

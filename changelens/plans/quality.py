@@ -18,6 +18,7 @@ from changelens.operators.ordered import neighbour, prefix_extreme
 from changelens.operators.quantiles import (approx_percentiles, histogram,
                                             percentiles_from_histogram)
 from changelens.plans.common import CLASSIFIED_MESSAGES_SQL, VALID_CHANGES_SQL
+from changelens.session import cut_lineage
 from changelens.sources.messages import (MALFORMED_REASONS, TOMBSTONE, VALID,
                                          distinct_positions, parse_envelopes, read_messages,
                                          valid_changes)
@@ -35,35 +36,31 @@ def delivery_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest with its length, so the distinct step shuffles 40 bytes per position instead of
     the whole message text.
     """
-    msgs = read_messages(spark, tables_dir)
-    rows = msgs.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
     digest = F.when(F.col("value").isNotNull(),
                     F.concat(F.sha2(F.col("value"), 256), F.lit(":"),
                              F.length("value").cast("string")))
-    # The digest is computed before the shuffle, so positions are de-duplicated on small rows.
-    pos = distinct_positions(msgs.select("topic", "log_partition", "log_offset", "msg_key",
-                                         digest.alias("digest")))
-    per_topic = pos.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("positions"),
-        F.count_if(F.col("digest").isNotNull()).alias("with_value"))
-    payloads = (pos.where(F.col("digest").isNotNull())
-                .select("topic", F.coalesce(F.concat(F.lit("k"), F.col("msg_key")), F.lit("n"))
-                        .alias("key"), "digest")
-                .distinct()
-                .groupBy("topic").agg(F.count(F.lit(1)).alias("payloads")))
-    out = rows.join(per_topic, "topic").join(payloads, "topic", "left")
-    return out.select(
-        "topic", "rows", "positions",
-        (F.col("rows") - F.col("positions")).alias("repeated_rows"),
-        F.coalesce(F.col("payloads"), F.lit(0)).alias("payloads"),
-        (F.col("with_value") - F.coalesce(F.col("payloads"), F.lit(0))).alias("redelivered"))
+    # Rows are counted per position, then per payload, then per topic: the log is read once.
+    positions = (read_messages(spark, tables_dir)
+                 .select("topic", "log_partition", "log_offset", "msg_key", digest.alias("digest"))
+                 .groupBy("topic", "log_partition", "log_offset")
+                 .agg(F.count(F.lit(1)).alias("rows"), F.first(F.struct("msg_key", "digest")).alias("m")))
+    payloads = (positions.groupBy("topic", "m")
+                .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("positions")))
+    has_value = F.col("m.digest").isNotNull()
+    out = payloads.groupBy("topic").agg(
+        F.sum("rows").alias("rows"), F.sum("positions").alias("positions"),
+        F.count_if(has_value).alias("payloads"),
+        F.coalesce(F.sum(F.when(has_value, F.col("positions") - 1)), F.lit(0)).alias("redelivered"))
+    return out.select("topic", "rows", "positions",
+                      (F.col("rows") - F.col("positions")).alias("repeated_rows"), "payloads", "redelivered")
 
 
 def out_of_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log partition: valid changes, how many arrive behind an earlier offset's event
     time, and the largest such lag."""
-    valid = distinct_positions(valid_changes(read_messages(spark, tables_dir), on_malformed="drop")
-                               .select("topic", "log_partition", "log_offset", "ts_ms"))
+    valid = cut_lineage(distinct_positions(
+        valid_changes(read_messages(spark, tables_dir), on_malformed="drop")
+        .select("topic", "log_partition", "log_offset", "ts_ms")))
     scanned = prefix_extreme(valid, ["topic", "log_partition"], "log_offset", "ts_ms",
                              "_seen_max", OFFSET_CHUNK, kind="max")
     behind = F.col("_seen_max").isNotNull() & (F.col("ts_ms") < F.col("_seen_max"))
@@ -81,11 +78,12 @@ def tombstone_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
     tombstone. Each tombstone pairs with at most the one row before it, so pairs are
     found by looking one row back from every tombstone.
     """
-    parsed = distinct_positions(parse_envelopes(read_messages(spark, tables_dir)).select(
+    # Both branches below read these small rows, not the log.
+    parsed = cut_lineage(distinct_positions(parse_envelopes(read_messages(spark, tables_dir)).select(
         "topic", "log_partition", "log_offset", "msg_key",
         F.col("value").isNull().alias("is_tomb"),
         ((F.col("status") == VALID) & (F.col("op") == DELETE) & F.col("msg_key").isNotNull())
-        .alias("is_delete")))
+        .alias("is_delete"))))
     keyed = parsed.where(F.col("msg_key").isNotNull())
     linked = neighbour(keyed, ["topic", "log_partition", "msg_key"], "log_offset",
                        ["is_delete"], OFFSET_CHUNK, direction="prev")

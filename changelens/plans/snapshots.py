@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from changelens.plans.bursts import DEFAULT_GAP_MS, burst_sessions
 from changelens.plans.common import table
+from changelens.session import cut_lineage
 from changelens.sources.snapshot import SourceTable, snapshot_records
 
 
@@ -43,5 +44,6 @@ def snapshot_scan_bursts(spark: SparkSession, tables_dir: str,
     them, grouped into sessions per database that end after ``gap_ms`` of silence."""
     rec = snapshot_table_scan(spark, tables_dir)
     clock = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
-    timed = rec.select("database", clock.alias("ts_ms"))
+    # Read the clock once: a second scan would time the same rows differently.
+    timed = cut_lineage(rec.select("database", clock.alias("ts_ms")))
     return burst_sessions(timed, gap_ms)

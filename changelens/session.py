@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Reads of a hot database meet as sessions before the shuffle, not as single rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # A failed task (one write batch among them) is tried up to five more times.
     "spark.task.maxFailures": "6",
 }

@@ -5,7 +5,7 @@ sinkType``. Two write modes exist:
 
 * append -- a plain insert, as the insert-rate job writes. Rows go out in batches of at
   most ``batch_size`` rows; each batch is written by one Spark task, so a failed batch
-  is retried by the task retry policy (``spark.task.maxFailures``, 1 + ``retries``) and
+  is retried by the task retry policy (``spark.task.maxFailures``) and
   a batch is never committed twice: JDBC batches run in one transaction per task, file
   batches are committed by the output committer only when their task succeeds.
 * merge -- keyed by ``(databases, sinkType, windowStart)``: new rows replace the stored
@@ -25,7 +25,6 @@ from changelens.functions.report import REPORT_COLUMNS
 WINDOW_KEY = ["databases", "sinkType", "windowStart"]
 
 DEFAULT_BATCH_SIZE = 1000
-DEFAULT_RETRIES = 5
 
 
 def _batched(rows: DataFrame, batch_size: int) -> DataFrame:
@@ -40,8 +39,8 @@ def append_report_jdbc(rows: DataFrame, url: str, table: str, properties: dict |
     """Insert report rows into a relational table over JDBC (no update, no delete).
 
     Each task writes one batch of at most ``batch_size`` rows inside one transaction.
-    Retries of a failed batch follow ``spark.task.maxFailures`` (set it to 1 + retries
-    for the job's session).
+    Retries of a failed batch follow ``spark.task.maxFailures`` (six attempts
+    under the package's session defaults).
     """
     props = dict(properties or {})
     (_batched(rows.select(*REPORT_COLUMNS), batch_size).write.format("jdbc")
@@ -52,22 +51,14 @@ def append_report_jdbc(rows: DataFrame, url: str, table: str, properties: dict |
 
 
 def append_report_files(rows: DataFrame, path: str, batch_size: int = DEFAULT_BATCH_SIZE,
-                        retries: int = DEFAULT_RETRIES, file_format: str = "parquet") -> None:
+                        file_format: str = "parquet") -> None:
     """Append report rows to a file table, one committed file per batch of rows.
 
-    A failed task is retried by Spark; if the whole write fails, the output committer
-    has discarded every uncommitted file, so the write is tried again, up to
-    ``retries`` more times, without ever committing a batch twice.
+    Only Spark retries: a failed task is run again ``spark.task.maxFailures`` - 1 times, and
+    the output committer keeps the file of one successful attempt.
     """
-    batched = _batched(rows.select(*REPORT_COLUMNS), batch_size)
-    for attempt in range(retries + 1):
-        try:
-            (batched.write.format(file_format).option("maxRecordsPerFile", str(batch_size))
-             .mode("append").save(path))
-            return
-        except Exception:
-            if attempt == retries:
-                raise
+    (_batched(rows.select(*REPORT_COLUMNS), batch_size).write.format(file_format)
+     .option("maxRecordsPerFile", str(batch_size)).mode("append").save(path))
 
 
 def merge_report(current: DataFrame, new_rows: DataFrame) -> DataFrame:

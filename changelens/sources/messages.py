@@ -71,6 +71,17 @@ def read_messages(spark: SparkSession, tables_dir: str, keep_order: bool = False
     return df if keep_order else spread(df)
 
 
+def in_table_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw message log with ``_pos``, each row's place in the table: its file in order of
+    names, then its row in the file, whatever order Spark reads them in."""
+    df = read_table(spark, tables_dir, "change_messages").select("*", "_metadata.file_name", "_metadata.row_index")
+    names = sorted(r[0] for r in df.select("file_name").distinct().collect())
+    files = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "file_name string, _file long")
+    return (df.join(F.broadcast(files), "file_name")  # one row per file of the table
+            .withColumn("_pos", F.shiftleft("_file", 36) + F.col("row_index"))
+            .select(*MESSAGE_COLUMNS, "_pos"))
+
+
 def envelope_lines(lines: DataFrame, topic: str | None = None) -> DataFrame:
     """Message rows from text lines holding one envelope each (``spark.read.text`` or
     ``spark.readStream.text`` output, column ``value``).
@@ -109,6 +120,14 @@ def _is_tombstone(value: Column) -> Column:
     return value.isNull() | F.regexp_like(value, F.lit(r"^\s*(null)?\s*$"))
 
 
+def _is_object(value: Column) -> Column:
+    """Whether text is a JSON object, whatever the types of its fields. Only texts that do not
+    fit the envelope's types are looked at again."""
+    read = F.from_json(value, f"op string, {_CORRUPT} string",
+                       {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
+    return read.isNotNull() & read[_CORRUPT].isNull()
+
+
 def parse_envelopes(messages: DataFrame, snapshot: bool = False,
                     after_keys: bool = False, lsn: bool = False) -> DataFrame:
     """Add the decoded envelope fields and the validity class ``status``.
@@ -124,12 +143,14 @@ def parse_envelopes(messages: DataFrame, snapshot: bool = False,
     blank never parses to a null struct: it either decodes or fills the corrupt column.
     """
     env = F.from_json(F.col("value"), envelope_schema(snapshot, after_keys, lsn),
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                       "allowSingleQuotes": "false"})
     df = messages.select(*messages.columns, F.inline_outer(F.array(env)))
     src = F.col("source")
     status = (
         F.when(_is_tombstone(F.col("value")), F.lit(TOMBSTONE))
-        .when(F.col(_CORRUPT).isNotNull(), F.lit(UNPARSEABLE))
+        .when(~F.col("value").rlike(r"\}\s*$")
+              | (F.col(_CORRUPT).isNotNull() & ~_is_object(F.col("value"))), F.lit(UNPARSEABLE))
         .when(src.isNull() | src["db"].isNull() | src["schema"].isNull() | src["table"].isNull(),
               F.lit(NO_SOURCE))
         .when(F.col("ts_ms").isNull(), F.lit(NO_TS))

@@ -27,7 +27,7 @@ from changelens.functions.report import REPORT_COLUMNS, burst_message
 from changelens.functions.scope import PUBLIC_SCOPE, CaptureScope, apply_scope
 from changelens.functions.timefmt import emission_text, ts_to_ms, utc_day, utc_text
 from changelens.operators.windows import REPORT_GRAINS, grain_label
-from changelens.plans.bursts import DEFAULT_GAP_MS
+from changelens.plans.bursts import DEFAULT_GAP_MS, print_sessions
 from changelens.plans.ingest import RECORD_COLUMNS, records_of
 from changelens.plans.mix import changes_by_table_hour
 from changelens.sinks.report_table import append_report_jdbc
@@ -43,8 +43,8 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 DEFAULT_DELAY = "12 hours"
-# Tasks sharing the writes of one (database, day) partition of the record table.
-WRITE_SALT = 4
+# Groups that changes other than reads are spread over: they only move the watermark.
+OTHER_GROUPS = 256
 DEFAULT_TRIGGER = "10 seconds"
 
 
@@ -193,13 +193,14 @@ def burst_sessions_from_changes(changes: DataFrame, delay: str = DEFAULT_DELAY,
                                 gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Burst sessions over already parsed, scoped changes (database, type, arrival_ts).
 
-    Changes of other types share the watermark but sit in their own session group (the
-    ``is_read`` key), so they can never join or extend a burst.
+    Changes of other types share the watermark but sit in session groups of their own
+    (``other``), so they can never join or extend a burst.
     """
     timed = changes.select("database", "type", "arrival_ts").withWatermark("arrival_ts", delay)
     # Keep read sessions by an aggregate, not by the grouping key: a filter on the key
     # would be pushed below the watermark and other rows would stop moving it.
-    agg = (timed.groupBy("database", (F.col("type") == "read").alias("is_read"),
+    agg = (timed.groupBy("database", F.when(F.col("type") != "read", F.pmod(F.xxhash64("arrival_ts"), F.lit(OTHER_GROUPS)))
+                         .alias("other"),
                          F.session_window("arrival_ts", f"{gap_ms} milliseconds"))
            .agg(F.count_if(F.col("type") == "read").alias("count"))
            .where(F.col("count") > 0))
@@ -216,7 +217,7 @@ def start_burst_sessions(messages: DataFrame, sink_path: str | None, checkpoint:
     """Write each closed session to ``sink_path`` (exactly once) or print it."""
     rows = burst_session_stream(messages, scope, delay)
     if console:
-        writer = rows.select("message").writeStream.format("console").option("truncate", "false")
+        writer = rows.writeStream.foreachBatch(lambda batch, _: print_sessions(batch))
     else:
         writer = rows.writeStream.format("parquet").option("path", sink_path)
     writer = writer.outputMode("append").option("checkpointLocation", checkpoint)
@@ -243,8 +244,9 @@ def start_ingest(messages: DataFrame, records_path: str, quarantine_path: str, c
     if spread_to:
         messages = messages.repartition(spread_to)
     # Cluster rows by output partition so each (database, day) is written by a few tasks,
-    # not by every task; the salt keeps one hot database-day from landing on one task.
-    salt = F.pmod(F.xxhash64("topic", "log_partition", "log_offset"), F.lit(WRITE_SALT))
+    # not by every task; the salt lets a hot database-day use every core of the cluster.
+    tasks = spread_to or messages.sparkSession.sparkContext.defaultParallelism
+    salt = F.pmod(F.xxhash64("topic", "log_partition", "log_offset"), F.lit(tasks))
     records = records_of(messages).withColumn("day", utc_day("ts_ms")) \
         .repartition("database", "day", salt)
     rec_writer = (records.writeStream.format("parquet").outputMode("append")

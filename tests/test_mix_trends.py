@@ -67,4 +67,4 @@ def test_insert_rate_quantiles_rank_error(spark, sf01):
         for p, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
-            assert ranks and min(abs(x - target) for x in ranks) <= 0.01 * n + 1
+            assert ranks and min(abs(x - target) for x in ranks) <= 0.01 * n

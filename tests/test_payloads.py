@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import json
 from decimal import Decimal
 
@@ -10,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelens.functions.payload import after_fields_of, render
+from changelens.sources.messages import parse_envelopes
 from changelens.plans import ingest, rows, snapshots
 from changelens.plans.common import changes_of
 
@@ -135,17 +138,50 @@ def test_current_row_images_brute_force(spark, request, where):
             assert (data[f] is None) if v is None else _same_json(data[f], v)
 
 
-def test_merge_into_existing_state_equals_full_rebuild(spark, sf001):
+def test_merge_in_log_order_equals_full_rebuild(spark, sf001):
     ch = changes_of(spark, sf001, scope=None, keep_value=True)
-    cut = ch.approxQuantile("ts_ms", [0.5], 0.0)[0]
-    state = rows.merge_changes(None, ch.where(F.col("ts_ms") <= cut))
-    merged = rows.merge_changes(state, ch.where(F.col("ts_ms") > cut))
-    full = rows.merge_changes(None, ch)
+    cut = ch.select(F.unix_micros("log_ts").alias("t")).approxQuantile("t", [0.5], 0.0)[0]
+    early = F.unix_micros("log_ts") <= cut
+    state = rows.merge_changes(None, ch.where(early))
+    merged = rows.current_images(rows.merge_changes(state, ch.where(~early)))
+    full = rows.current_images(rows.merge_changes(None, ch))
     key = lambda r: (r.database, r.schema_name, r.table, r.row_key, r.ts_ms,
                      tuple(sorted(r.data.items())))
     assert sorted(map(key, merged.collect())) == sorted(map(key, full.collect()))
 
 
+def _change(key, op, ts, offset):
+    return ("db", "public", "t", key, op, ts, datetime(2025, 1, 1, 0, 0, offset), 0, offset,
+            '{"after":{"id":1}}')
+
+
+def test_late_update_does_not_revive_a_row(spark):
+    # Made-up changes: the late update of each row is older than its delete or truncation.
+    schema = ("database string, schema_name string, table string, msg_key string, op string, ts_ms long, "
+              "log_ts timestamp, log_partition int, log_offset long, value string")
+    first = spark.createDataFrame([_change("a", "c", 1, 1), _change("b", "c", 1, 2), _change("a", "d", 9, 3),
+                                   _change(None, "t", 5, 4)], schema)
+    late = spark.createDataFrame([_change("a", "u", 7, 5), _change("b", "u", 4, 6), _change("c", "c", 8, 7)], schema)
+    state = rows.merge_changes(rows.merge_changes(None, first), late)
+    assert [r.row_key for r in rows.current_images(state).collect()] == ["c"]
+
+
+@pytest.mark.parametrize("value, reason", [
+    ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":"abc"}', "no_ts"),
+    ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":"123"}', "no_ts"),
+    ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":1.5}', "no_ts"),
+    ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":true}', "no_ts"),
+    ('{"source":"text","op":"c","ts_ms":1}', "no_source"),
+    ('{"source":[1],"op":"c","ts_ms":1}', "no_source"),
+    ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":1} xx', "unparseable"),
+    ("{'source':{'db':'d','schema':'s','table':'t'},'op':'c','ts_ms':1}", "unparseable"),
+    ('[1]', "unparseable"),
+    ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":1}', "valid")])
+def test_malformed_reasons(spark, value, reason):
+    # Made-up envelopes, each with one fault.
+    assert parse_envelopes(spark.createDataFrame([(value,)], "value string")).first().status == reason
+
+
 def test_snapshot_scan_round_trips_values(spark, sf001):
     src = {r["account_id"]: r for r in
            pq.read_table(f"{sf001}/src_accounts.parquet").to_pylist()}
