@@ -34,10 +34,11 @@ for _band in _BAND:
 def pieces(chars: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where the pieces of the texts begin: behind certain runs of three characters, and
     at the latest ``LONGEST`` characters after the last border."""
-    x = chars * np.uint32(2654435761)
+    x = (chars[:-3] * np.uint32(2654435761) + chars[1:-2] * np.uint32(2246822519)
+         + chars[2:-1] * np.uint32(3266489917))
+    x = (x ^ (x >> np.uint32(15))) * np.uint32(668265263)
     border = np.zeros(len(chars) + 1, bool)
-    border[3:-1] = ((x[:-3] ^ (x[1:-2] >> np.uint32(3)) ^ (x[2:-1] >> np.uint32(7))) * np.uint32(40503)
-                    >> np.uint32(27)) == 0
+    border[3:-1] = x >> np.uint32(27) == 0
     for behind in (1, 2):  # a border depends on three characters of its own text
         border[np.minimum(offsets + behind, len(chars))] = False
     border[offsets] = True

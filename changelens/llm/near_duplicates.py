@@ -186,14 +186,18 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     for round_ in range(ROUNDS):
         members = keyed.withColumn("root", F.col("node")) if roots is None else (
             keyed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        # Half of the later leaders stand for texts, the others for classes.
         salts = range(1) if roots is None else range(LEADERS * round_, LEADERS * (round_ + 1))
         leaders = (members.groupBy("key").agg(
-            F.min("root").alias("x"), F.max("root").alias("y"), F.array(*[
-                F.min(F.struct(F.xxhash64("root", F.lit(salt)).alias("h"), F.xxhash64("node", F.lit(salt)).alias("i"),
-                               "node", "root")) for salt in salts]).alias("leads"))
-            .where("x <> y").select("key", F.explode("leads").alias("lead")))
-        pairs = (members.join(leaders, "key").where("root <> lead.root")
-                 .select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct())
+            F.min("root").alias("x"), F.max("root").alias("y"), F.mode("root").alias("largest"), F.array(*[
+                F.min(F.struct(F.xxhash64("root" if salt % 2 else "node", F.lit(salt)).alias("h"),
+                               F.xxhash64("node", F.lit(salt)).alias("i"), "node", "root"))
+                for salt in salts]).alias("leads"))
+            .where("x <> y").select("key", "largest", F.explode("leads").alias("lead")))
+        pairs = members.join(leaders, "key").where("root <> lead.root")
+        if roots is not None:  # texts of the largest class are met as leaders, they need not ask
+            pairs = pairs.where("root <> largest")
+        pairs = pairs.select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct()
         links = stored(_verified(pairs, texts, rarity, least), "links")
         if links.isEmpty():
             break
