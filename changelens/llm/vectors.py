@@ -65,15 +65,25 @@ def balanced_partitions(neighbours: np.ndarray, x: np.ndarray, count: int, rng,
     return part
 
 
+def sample_neighbours(x: np.ndarray, near: int, block: int = 500) -> np.ndarray:
+    """The ``near`` largest inner products of each row of ``x`` with the others, a block of
+    rows at a time, as all of them at once would fill the driver's memory."""
+    found = []
+    for at in range(0, len(x), block):
+        scores = -(x[at:at + block] @ x.T)
+        own = np.arange(len(scores))
+        scores[own, at + own] = np.inf
+        found.append(np.argpartition(scores, near - 1, axis=1)[:, :near].copy())
+    return np.concatenate(found)
+
+
 def learn_router(x: np.ndarray, count: int, near: int = 20, recall: float = RECALL, seed: int = 1) -> Router:
     """Partitions, classifier and number of probes from a sample of vectors."""
     rng = np.random.default_rng(seed)
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     if count < 2 or len(x) <= max(near, count):
         return Router(np.zeros((x.shape[1] + 1, 1)), 1)
-    scores = x @ x.T
-    np.fill_diagonal(scores, -np.inf)
-    neighbours = np.argpartition(-scores, min(near, len(x) - 1) - 1, axis=1)[:, :near]
+    neighbours = sample_neighbours(x, near)
     part = balanced_partitions(neighbours, unit, count, rng)
     # The classifier aims at the partitions of a vector's neighbours, not only at its own.
     aim = np.zeros((len(x), count))
