@@ -197,7 +197,10 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         pairs = members.join(leaders, "key").where("root <> lead.root")
         if roots is not None:  # texts of the largest class are met as leaders, they need not ask
             pairs = pairs.where("root <> largest")
-        pairs = pairs.select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct()
+        # Two leaders of a band ask each other; one of the two pairs is enough.
+        pairs = (pairs.select(F.col("lead.node").alias("a"), F.col("node").alias("b"))
+                 .withColumn("low", F.least("a", "b")).withColumn("high", F.greatest("a", "b"))
+                 .dropDuplicates(["low", "high"]).select("a", "b"))
         links = stored(_verified(pairs, texts, rarity, least), "links")
         if links.isEmpty():
             break
