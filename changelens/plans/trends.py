@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changelens.functions.timefmt import MS_PER_DAY, MS_PER_HOUR, ms_to_ts, utc_day
+from changelens.functions.ops import INSERT
+from changelens.functions.timefmt import MS_PER_DAY, MS_PER_HOUR, floor_to, ms_to_ts, utc_day
 from changelens.operators.quantiles import approx_percentiles
 from changelens.operators.ranking import top_k
 from changelens.operators.series import gap_fill, trailing_sum
 from changelens.operators.windows import window_counts_ms
-from changelens.plans.common import SCOPED_CHANGES_SQL, sql_utc_day
+from changelens.plans.common import SCOPED_CHANGES_SQL, changes_of, sql_utc_day
 from changelens.plans.inserts import KEYS, scoped_inserts
+from changelens.session import cut_lineage
 
 QUIET_GAP_MS = MS_PER_HOUR
 
@@ -121,6 +123,40 @@ def daily_insert_change(spark: SparkSession, tables_dir: str) -> DataFrame:
         .alias("pct_change"))
 
 
+ALERT_DAYS = 7
+
+
+def insert_rate_alerts(spark: SparkSession, tables_dir: str, factor: int = 5) -> DataFrame:
+    """Hours in which a database's inserts depart strongly from its usual level.
+
+    An hour is compared with the same hour of the seven days before it: ``expected`` is the
+    median of their counts, ``spread`` the median distance from it (at least 1). Hours that
+    differ by more than ``factor`` spreads are returned as a ``surge`` or a ``drop``. Each
+    database is judged from a week after its first insert up to the last full hour of the
+    whole log, so one that fell silent is noticed.
+    """
+    hour = floor_to("ts_ms", MS_PER_HOUR)
+    hourly = cut_lineage(changes_of(spark, tables_dir).groupBy("database", hour.alias("start_ms")).agg(
+        F.count_if(F.col("op") == INSERT).alias("count"), F.max("ts_ms").alias("last_ms")))
+    last_ms = hourly.agg(F.max("last_ms")).first()[0] or 0
+    last_hour = (last_ms // MS_PER_HOUR - 1) * MS_PER_HOUR
+    grid = (hourly.where("count > 0").groupBy("database").agg(F.min("start_ms").alias("first"))
+            .where(F.col("first") <= last_hour)
+            .select("database", F.explode(F.sequence("first", F.lit(last_hour).cast("bigint"),
+                                                     F.lit(MS_PER_HOUR).cast("bigint"))).alias("start_ms")))
+    series = grid.join(hourly.drop("last_ms"), ["database", "start_ms"], "left").fillna(0, ["count"])
+    w = Window.partitionBy("database").orderBy("start_ms")
+    middle = ALERT_DAYS // 2
+    judged = (series.withColumn("usual", F.array(*[F.lag("count", 24 * d).over(w) for d in range(1, ALERT_DAYS + 1)]))
+              .where(F.col("usual")[ALERT_DAYS - 1].isNotNull())
+              .withColumn("expected", F.sort_array("usual")[middle])
+              .withColumn("spread", F.greatest(F.lit(1).cast("bigint"), F.sort_array(
+                  F.transform("usual", lambda c: F.abs(c - F.col("expected"))))[middle])))
+    return (judged.where(F.abs(F.col("count") - F.col("expected")) > factor * F.col("spread"))
+            .select("database", ms_to_ts("start_ms").alias("window_start"), "count", "expected", "spread",
+                    F.when(F.col("count") > F.col("expected"), "surge").otherwise("drop").alias("kind")))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB), checked against the jobs in the test suite.
 # ---------------------------------------------------------------------------------------
@@ -191,3 +227,20 @@ SELECT database, {sql_utc_day('dn * 86400000')} AS day, inserts, prev_inserts,
        CASE WHEN prev_inserts <> 0 THEN (inserts - prev_inserts) / prev_inserts END AS pct_change
 FROM l
 """
+
+INSERT_RATE_ALERTS_SQL = "WITH " + SCOPED_CHANGES_SQL + """,
+h AS (SELECT database, ts_ms // 3600000 AS hr, count(*) AS c FROM scoped WHERE op = 'c' GROUP BY ALL),
+g AS (SELECT database, unnest(range(min(hr), (SELECT max(ts_ms) // 3600000 FROM scoped))) AS hr
+      FROM h GROUP BY database),
+f AS (SELECT g.database, g.hr, coalesce(h.c, 0) AS c FROM g LEFT JOIN h USING (database, hr)),
+p AS (SELECT a.database, a.hr, a.c, b.c AS was FROM f a JOIN f b
+      ON a.database = b.database AND (a.hr - b.hr) % 24 = 0 AND a.hr - b.hr BETWEEN 24 AND 168),
+e AS (SELECT *, median(was) OVER (PARTITION BY database, hr) AS expected,
+             count(*) OVER (PARTITION BY database, hr) AS days FROM p),
+s AS (SELECT database, hr, c, expected, greatest(1, median(abs(was - expected))) AS spread
+      FROM e WHERE days = 7 GROUP BY ALL)
+SELECT database, make_timestamp(hr * 3600000000) AS window_start, c AS count,
+       CAST(expected AS BIGINT) AS expected, CAST(spread AS BIGINT) AS spread,
+       CASE WHEN c > expected THEN 'surge' ELSE 'drop' END AS kind
+FROM s WHERE abs(c - expected) > 5 * spread
+"""

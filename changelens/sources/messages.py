@@ -61,13 +61,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if splits < cores else df
 
 
-def read_messages(spark: SparkSession, tables_dir: str, keep_order: bool = False) -> DataFrame:
-    """The raw message log: topic, log_partition, log_offset, msg_key, value, log_ts.
+def read_messages(spark: SparkSession, tables_dir: str, keep_order: bool = False,
+                  name: str = "change_messages") -> DataFrame:
+    """The raw message log ``name``: topic, log_partition, log_offset, msg_key, value, log_ts.
 
     ``keep_order=True`` keeps the table's own row order (no redistribution), for jobs
     that read the log in table order.
     """
-    df = read_table(spark, tables_dir, "change_messages")
+    df = read_table(spark, tables_dir, name)
     return df if keep_order else spread(df)
 
 
@@ -98,13 +99,15 @@ def envelope_lines(lines: DataFrame, topic: str | None = None) -> DataFrame:
 
 
 def envelope_schema(snapshot: bool = False, after_keys: bool = False,
-                    lsn: bool = False) -> T.StructType:
+                    lsn: bool = False, tx_id: bool = False) -> T.StructType:
     """The fixed envelope schema; optional parts are decoded only when a job uses them."""
     source_fields = [T.StructField(n, T.StringType()) for n in ("db", "schema", "table")]
     if snapshot:
         source_fields.append(T.StructField("snapshot", T.StringType()))
     if lsn:
         source_fields.append(T.StructField("lsn", T.LongType()))
+    if tx_id:
+        source_fields.append(T.StructField("txId", T.LongType()))
     fields = [
         T.StructField("op", T.StringType()),
         T.StructField("ts_ms", T.LongType()),
@@ -129,7 +132,8 @@ def _is_object(value: Column) -> Column:
 
 
 def parse_envelopes(messages: DataFrame, snapshot: bool = False,
-                    after_keys: bool = False, lsn: bool = False) -> DataFrame:
+                    after_keys: bool = False, lsn: bool = False,
+                    tx_id: bool = False) -> DataFrame:
     """Add the decoded envelope fields and the validity class ``status``.
 
     Added columns: database, schema_name, table, op, ts_ms, status, and when asked,
@@ -142,7 +146,7 @@ def parse_envelopes(messages: DataFrame, snapshot: bool = False,
     inline into later filters, so status tests never re-parse the text. Text that is not
     blank never parses to a null struct: it either decodes or fills the corrupt column.
     """
-    env = F.from_json(F.col("value"), envelope_schema(snapshot, after_keys, lsn),
+    env = F.from_json(F.col("value"), envelope_schema(snapshot, after_keys, lsn, tx_id),
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
                        "allowSingleQuotes": "false"})
     df = messages.select(*messages.columns, F.inline_outer(F.array(env)))
@@ -168,6 +172,8 @@ def parse_envelopes(messages: DataFrame, snapshot: bool = False,
         cols.append(src["snapshot"].alias("snapshot"))
     if lsn:
         cols.append(src["lsn"].alias("lsn"))
+    if tx_id:
+        cols.append(src["txId"].alias("tx_id"))
     if after_keys:
         cols.append(F.coalesce(F.size(F.col("after")), F.lit(0)).alias("n_after_fields"))
         cols.append(F.col("after").alias("after_fields"))
@@ -176,7 +182,8 @@ def parse_envelopes(messages: DataFrame, snapshot: bool = False,
 
 def valid_changes(messages: DataFrame, on_malformed: str = "fail", snapshot: bool = False,
                   after_keys: bool = False, keep_value: bool = False,
-                  extra: tuple[str, ...] = (), lsn: bool = False) -> DataFrame:
+                  extra: tuple[str, ...] = (), lsn: bool = False,
+                  tx_id: bool = False) -> DataFrame:
     """Normalised change records of the valid messages; tombstones are skipped.
 
     By default the job stops at the first malformed envelope (``on_malformed="fail"``);
@@ -188,7 +195,7 @@ def valid_changes(messages: DataFrame, on_malformed: str = "fail", snapshot: boo
     """
     if on_malformed not in ("drop", "fail"):
         raise ValueError("on_malformed must be 'drop' or 'fail'")
-    parsed = parse_envelopes(messages, snapshot=snapshot, after_keys=after_keys, lsn=lsn)
+    parsed = parse_envelopes(messages, snapshot=snapshot, after_keys=after_keys, lsn=lsn, tx_id=tx_id)
     if on_malformed == "fail":
         parsed = parsed.where(
             F.when(F.col("status").isin(*MALFORMED_REASONS),
@@ -205,6 +212,8 @@ def valid_changes(messages: DataFrame, on_malformed: str = "fail", snapshot: boo
         cols.append("snapshot")
     if lsn:
         cols.append("lsn")
+    if tx_id:
+        cols.append("tx_id")
     if after_keys:
         cols += ["n_after_fields", "after_fields"]
     if keep_value:

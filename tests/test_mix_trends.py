@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from changelens.plans import mix, trends
+from changelens.plans import mix, transactions, trends
 from changelens.plans.common import changes_of
 from changelens.functions.timefmt import utc_day
 from tests.oracle import assert_same
@@ -27,6 +27,8 @@ CASES = [
     (trends.hourly_inserts_gap_filled, trends.HOURLY_INSERTS_GAP_FILLED_SQL),
     (trends.insert_trailing_24h, trends.INSERT_TRAILING_24H_SQL),
     (trends.daily_insert_change, trends.DAILY_INSERT_CHANGE_SQL),
+    (trends.insert_rate_alerts, trends.INSERT_RATE_ALERTS_SQL),
+    (transactions.transaction_sizes, transactions.TRANSACTION_SIZES_SQL),
 ]
 
 
