@@ -22,9 +22,16 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int, by_label: boo
     ``labels`` holds doc_id and label; null labels and texts of over 200,000 bytes are left
     out. Ids are chosen first, so only the chosen texts leave the scan.
     """
-    group = Window.partitionBy("label" if by_label else F.lit(0))
-    chosen = (labels.where("label IS NOT NULL AND doc_id IS NOT NULL")
-              .withColumn("_n", F.row_number().over(group.orderBy(F.xxhash64("doc_id"), "doc_id")))
+    known = (labels.where("label IS NOT NULL AND doc_id IS NOT NULL")
+             .select("doc_id", "label", F.xxhash64("doc_id").alias("_hash"),
+                     (F.col("label") if by_label else F.lit(0)).alias("_group")))
+    # Only the lowest hashes are ranked, about twice as many as wanted however many labels
+    # there are. Broadcasting is safe: there is one count for each class of the model.
+    counts = known.groupBy("_group").agg(F.count(F.lit(1)).alias("_count"))
+    low = F.col("_hash") / 2.0 ** 64 + 0.5 < (2 * rows + 100) / F.col("_count")
+    order = Window.partitionBy("_group").orderBy("_hash", "doc_id")
+    chosen = (known.join(F.broadcast(counts), "_group").where(low)
+              .withColumn("_n", F.row_number().over(order))
               .where(F.col("_n") <= rows).select("doc_id", "label"))
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= MOST_BYTES)
     # Broadcasting is safe: ``rows`` bounds the chosen ids.
