@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.llm.text import blocks, mix, range_hashes, text_bytes, word_ranges
-from changelens.llm.training import in_fold, temperature, training_sample
+from changelens.llm.training import fit_in_task, in_fold, temperature
 
 WORDS = 1 << 14
 SHAPES = 324
@@ -152,8 +152,7 @@ def train(texts: list[str], labels: list[int], hidden: int = 32, epochs: int = 6
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel | None:
     """A model from at most ``rows`` documents of ``labels`` (doc_id, label 0 or 1); None if
     these do not hold both labels."""
-    sample = training_sample(docs, labels, rows)
-    return train(sample["text"].tolist(), sample["label"].tolist()) if sample["label"].nunique() == 2 else None
+    return fit_in_task(docs, labels, rows, QualityModel, train)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from changelens.llm.quality import scorer
 from changelens.llm.text import blocks, mix, range_hashes, text_bytes
-from changelens.llm.training import in_fold, training_sample
+from changelens.llm.training import fit_in_task, in_fold
 
 SAMPLE_ROWS = 3000
 MOST_TERMS = 200
@@ -216,8 +216,7 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel | None:
     """A model from at most ``rows`` documents of ``labels`` (doc_id, label 0 or 1); None if
     these do not hold both labels."""
-    sample = training_sample(docs, labels, rows)
-    return train(sample["text"].tolist(), sample["label"].tolist()) if sample["label"].nunique() == 2 else None
+    return fit_in_task(docs, labels, rows, ToxicityModel, train)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from dataclasses import fields
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +19,7 @@ def in_fold(folds: int, fold: int, doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, rows: int, by_label: bool = False) -> pd.DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int, by_label: bool = False) -> DataFrame:
     """Texts and labels of at most ``rows`` labelled documents (of each label, if
     ``by_label``), chosen by a hash of their ids.
 
@@ -35,10 +39,37 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int, by_label: boo
               .where(F.col("_n") <= rows).select("doc_id", "label"))
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= MOST_BYTES)
     # Broadcasting is safe: ``rows`` bounds the chosen ids.
-    return (texts.join(F.broadcast(chosen), "doc_id").toPandas()
+    return texts.join(F.broadcast(chosen), "doc_id")
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, rows: int, by_label: bool = False) -> pd.DataFrame:
+    """``labelled_texts`` in a fixed order."""
+    return (labelled_texts(docs, labels, rows, by_label).toPandas()
             .sort_values(["doc_id", "text"], ignore_index=True))
 
 
+def fit_in_task[Model](docs: DataFrame, labels: DataFrame, rows: int, kind: type[Model],
+                       train: Callable[[list[str], list[int]], Model]) -> Model | None:
+    """What ``train`` makes of ``labelled_texts``; None if these do not hold two labels.
+
+    One task reads the sample, which ``rows`` bounds, and trains. Only the fields of the
+    model, a dataclass of type ``kind``, come back, so that Spark's driver needs no memory
+    for texts and training.
+    """
+    names = [f.name for f in fields(kind)]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [batch for batch in batches if len(batch)]
+        if parts:
+            sample = pd.concat(parts).sort_values(["doc_id", "text"])
+            if sample["label"].nunique() == 2:
+                model = train(sample["text"].tolist(), sample["label"].tolist())
+                yield pd.DataFrame({"model": [pickle.dumps([getattr(model, name) for name in names])]})
+
+    row = labelled_texts(docs, labels, rows).repartition(1).mapInPandas(run, "model binary").collect()
+    return kind(**dict(zip(names, pickle.loads(row[0]["model"])))) if row else None
+
+
 def temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of ``logits`` (one column a class) that makes held-back labels likeliest."""
     def loss(t: float) -> float:
