@@ -64,10 +64,10 @@ def distinct_tables_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     that only had snapshot reads."""
     ch = changes_of(spark, tables_dir, scope=None)
     real = F.col("op").isin(INSERT, UPDATE, DELETE, TRUNCATE)
-    return ch.groupBy("database", utc_day("ts_ms").alias("day")).agg(
-        F.count_distinct("schema_name", "table").alias("tables"),
-        F.count_distinct(F.when(real, F.col("schema_name")), F.when(real, F.col("table")))
-        .alias("changed_tables"))
+    tables = (ch.groupBy("database", utc_day("ts_ms").alias("day"), "schema_name", "table")
+              .agg(F.bool_or(real).alias("changed")))
+    return tables.groupBy("database", "day").agg(
+        F.count(F.lit(1)).alias("tables"), F.count_if("changed").alias("changed_tables"))
 
 
 def distinct_row_keys_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
