@@ -114,8 +114,8 @@ def text_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(F.concat(F.lit("t"), text), F.concat(F.lit("n"), F.col(doc_id).cast("string")), F.lit("")).cast("binary")))
 
 
-def band_keys(docs: DataFrame, rarity: Rarity) -> DataFrame:
-    """doc_id, node (the text's key) and bands for every row; texts without words have none."""
+def band_keys(texts: DataFrame, rarity: Rarity) -> DataFrame:
+    """node and bands for every text; texts without words have none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, max_bytes=1 << 20):
@@ -128,26 +128,32 @@ def band_keys(docs: DataFrame, rarity: Rarity) -> DataFrame:
                         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + drawn[:, k::BAND_DRAWS])
                     for i, line in zip(np.unique(row).tolist(), key.view(np.int64)):
                         bands[i] = line
-                yield pa.record_batch([block.column("doc_id"), block.column("node"),
-                                       pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "node", "bands"])
+                yield pa.record_batch([block.column("node"), pa.array(bands, pa.list_(pa.int64()))], ["node", "bands"])
 
-    return (docs.select(F.col("doc_id").cast("long"), text_key().alias("node"), "text")
-            .mapInArrow(run, "doc_id long, node binary, bands array<long>"))
+    return texts.select("node", "text").mapInArrow(run, "node binary, bands array<long>")
 
 
 def similarity(left: pa.Array, right: pa.Array, rarity: Rarity) -> np.ndarray:
-    """Weighted Jaccard similarity of the texts in two columns, row by row."""
-    keys, weights, totals = [], [], np.zeros(len(left))
+    """Jaccard similarity of the texts in two columns, row by row: the weighted or the plain
+    one, whichever is larger. Within a large group of near copies the text they share is
+    common and weighs little, but they are near copies all the same."""
+    keys, counts, weights = [], [], []
+    totals, heavy = np.zeros(len(left)), np.zeros(len(left))
     for column in (left, right):
         row, runs, count = shingles(column, WORDS)
         weight = count * rarity(runs)
         keys.append((row.astype(np.uint64) << np.uint64(48)) | runs)
+        counts.append(count)
         weights.append(weight)
-        totals += np.bincount(row, weight, len(left))
+        totals += np.bincount(row, count, len(left))
+        heavy += np.bincount(row, weight, len(left))
     both, a, b = np.intersect1d(*keys, assume_unique=True, return_indices=True)
-    shared = np.bincount((both >> np.uint64(48)).astype(np.int64),
-                         np.minimum(weights[0][a], weights[1][b]), len(left))
-    return shared / np.maximum(totals - shared, 1e-12)
+    row = (both >> np.uint64(48)).astype(np.int64)
+    alike = []
+    for (x, y), total in ((counts, totals), (weights, heavy)):
+        shared = np.bincount(row, np.minimum(x[a], y[b]), len(left))
+        alike.append(shared / np.maximum(total - shared, 1e-12))
+    return np.maximum(*alike)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, rarity: Rarity, least: float) -> DataFrame:
@@ -161,6 +167,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, rarity: Rarity, least: float)
     return pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a binary, b binary")
 
 
+def _joined(links: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The classes of ``roots`` after ``links`` between their texts."""
+    return connected(links if roots is None else
+                     links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+
+
 def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """doc_id, class_id (the smallest doc_id of its class), node and keeper for every row.
 
@@ -173,15 +185,13 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     are then still in several classes are gone through again with ``LEADERS`` others, from
     different classes, ``ROUNDS`` times in all or until a round finds no link.
     """
-    rarity = corpus_rarity(docs)
-    marked = stored(band_keys(docs, rarity), "bands")
-    nodes = marked.groupBy("node").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("first_id"))
-    keyed = nodes.select("node", F.explode("bands").alias("key"))
+    rows = stored(docs.select(F.col("doc_id").cast("long"), text_key().alias("node")), "rows")
+    nodes = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    texts = stored(docs.select(text_key().alias("node"), "text").dropDuplicates(["node"]), "texts")
+    rarity = corpus_rarity(texts)
+    keyed = stored(band_keys(texts, rarity).select("node", F.explode("bands").alias("key")), "bands")
     shared = keyed.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("key")
     keyed = stored(keyed.join(shared, "key"), "candidates")
-    wanted = nodes.join(keyed.select("node").distinct(), "node", "left_semi").select("node", F.col("first_id").alias("doc_id"))
-    texts = stored(docs.select(F.col("doc_id").cast("long"), text_key().alias("node"), "text")
-                   .join(wanted, ["node", "doc_id"], "left_semi").dropDuplicates(["node"]).select("node", "text"), "texts")
     roots = None
     for round_ in range(ROUNDS):
         members = keyed.withColumn("root", F.col("node")) if roots is None else (
@@ -204,14 +214,13 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         links = stored(_verified(pairs, texts, rarity, least), "links")
         if links.isEmpty():
             break
-        roots = connected(links if roots is None else
-                          links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
-    classes = nodes.select("node", "first_id")
-    classes = classes.withColumn("root", F.col("node")) if roots is None else (
-        classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        roots = _joined(links, roots)
+    if roots is None:
+        roots = texts.select("node", F.col("node").alias("root")).limit(0)
+    classes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     chosen = classes.groupBy("root").agg(F.min("first_id").alias("class_id"),
                                          F.min_by("node", F.struct("first_id", "node")).alias("keeper"))
-    return (marked.select("doc_id", "node").join(classes.join(chosen, "root").select("node", "class_id", "keeper"), "node")
+    return (rows.join(classes.join(chosen, "root").select("node", "class_id", "keeper"), "node")
             .select("doc_id", "class_id", "node", "keeper"))
 
 

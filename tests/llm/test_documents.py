@@ -78,6 +78,15 @@ def test_near_copies_share_a_class(docs):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6, 7, 8, 9, 10]
 
 
+def test_near_copies_in_a_large_group_are_accepted(spark):
+    # Made-up documents: a third are one text with one word changed, each another one.
+    base, rows = _text(1, 100).split(), [(i, _text(i + 50, 100)) for i in range(12, 36)]
+    for i in range(12):
+        rows.append((i, " ".join([*base[:8 * i + 5], f"new{i}", *base[8 * i + 6:]])))
+    got = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: 0 if i < 12 else i for i in range(36)}
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     docs = spark.createDataFrame([(i, "w " * (i % 9), "abc"[i % 3] if i % 7 else None) for i in range(3000)],
                                  "doc_id long, text string, source string")
