@@ -25,62 +25,79 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_DRAWS = 12, 3
 COMMON = 0.01
-SLACK = 0.0025
+KNOWN = 0.003
+SLACK = 0.0015
 ROUNDS = 3
 LEADERS = 8
 
 
 @dataclass
 class Rarity:
-    """Weights of runs of words. A run found in a share s of the documents weighs ln(1/s) as
-    a part of ln(1/COMMON); all runs rarer than COMMON weigh 1, so that only common ones
-    need to be known: at most 1/COMMON times as many as a document has on average."""
+    """Weights of runs of words. A run found in a share s of the texts weighs ln(1/s) as
+    a part of ln(1/COMMON); all runs rarer than COMMON weigh 1. ``shares`` holds runs from a
+    share of KNOWN on: at most 1/KNOWN times as many as a text has on average."""
 
     runs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    shares: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
-    def __call__(self, runs: np.ndarray) -> np.ndarray:
+    def share(self, runs: np.ndarray) -> np.ndarray:
+        """The share of texts that hold each run, 0 if it is under KNOWN."""
         if not len(self.runs):
-            return np.ones(len(runs))
+            return np.zeros(len(runs))
         at = np.minimum(np.searchsorted(self.runs, runs), len(self.runs) - 1)
-        return np.where(self.runs[at] == runs, self.weights[at], 1.0)
+        return np.where(self.runs[at] == runs, self.shares[at], 0.0)
+
+    def __call__(self, runs: np.ndarray) -> np.ndarray:
+        return np.log(np.clip(self.share(runs), COMMON, 0.99)) / np.log(COMMON)
 
 
-def corpus_rarity(docs: DataFrame) -> Rarity:
-    """Count over all whole texts in how many documents each common run of words occurs.
+def corpus_rarity(texts: DataFrame) -> Rarity:
+    """In what share of ``texts``, which are distinct, each common run of words occurs.
 
-    A task forgets runs seen in under a quarter of a percent of its documents, or in one of
-    them; counts are low by no more than that.
+    A first pass finds the runs that may be common: a task takes SLACK of its texts off each
+    count and forgets runs without a rest, so no count is low by more than SLACK of all
+    texts. A second pass counts exactly these runs.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, fresh, seen = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, fresh, seen = np.zeros(0, np.uint64), np.zeros(0), [], 0
 
-        def merge(least: float) -> tuple[np.ndarray, np.ndarray]:
-            every = np.concatenate([keys, *fresh])
-            number = np.concatenate([counts, np.ones(len(every) - len(keys), np.int64)])
-            order = np.argsort(every)
-            every, number = every[order], number[order]
-            first = np.flatnonzero(np.diff(every, prepend=~every[:1]) != 0)
-            number = np.add.reduceat(number, first) if len(first) else number
-            return every[first][number >= least], number[number >= least]
+        def merge() -> tuple[np.ndarray, np.ndarray]:
+            every, at = np.unique(np.concatenate([keys, *fresh]), return_inverse=True)
+            number = np.bincount(at, np.append(counts, np.ones(len(at) - len(keys))), len(every)) - SLACK * seen
+            return every[number > 0], number[number > 0]
 
         for batch in batches:
             for block in blocks(batch):
                 fresh.append(shingles(block.column("text"), WORDS)[1])
                 seen += block.num_rows
                 if sum(map(len, fresh)) > 4_000_000:
-                    keys, counts = merge(max(2, SLACK * seen))
-                    fresh = []
-        keys, counts = merge(max(2, SLACK * seen))
+                    keys, counts = merge()
+                    fresh, seen = [], 0
+        keys, counts = merge()
         yield pa.record_batch([pa.array(keys.astype(np.int64)), pa.array(counts)], ["run", "docs"])
 
-    total = docs.count()
-    common = (docs.select("text").mapInArrow(run, "run long, docs long")
-              .groupBy("run").agg(F.sum("docs").alias("docs"))
-              .where(F.col("docs") >= max(3, COMMON * total)).toPandas().sort_values("run"))
-    share = np.minimum(common["docs"].to_numpy() / max(total, 1), 0.99)
-    return Rarity(common["run"].to_numpy().astype(np.uint64),
-                  np.minimum(np.log(share) / np.log(COMMON), 1.0))
+    total = texts.count()
+    maybe = (texts.select("text").mapInArrow(find, "run long, docs double")
+             .groupBy("run").agg(F.sum("docs").alias("docs"))
+             .where(F.col("docs") >= (KNOWN - SLACK) * total - 1e-6).select("run").toPandas())
+    runs = np.sort(maybe["run"].to_numpy().astype(np.uint64))
+    if not len(runs):
+        return Rarity()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs = np.zeros(len(runs), np.int64)
+        for batch in batches:
+            for block in blocks(batch):
+                found = shingles(block.column("text"), WORDS)[1]
+                at = np.minimum(np.searchsorted(runs, found), len(runs) - 1)
+                docs += np.bincount(at[runs[at] == found], minlength=len(runs))
+        yield pa.record_batch([pa.array(np.flatnonzero(docs)), pa.array(docs[docs > 0])], ["at", "docs"])
+
+    docs = (texts.select("text").mapInArrow(count, "at long, docs long")
+            .groupBy("at").agg(F.sum("docs").alias("docs")).toPandas().sort_values("at"))
+    runs, docs = runs[docs["at"].to_numpy()], docs["docs"].to_numpy()
+    known = docs >= max(3, KNOWN * total)
+    return Rarity(runs[known], docs[known] / total)
 
 
 _RANDOM = np.random.default_rng(11)

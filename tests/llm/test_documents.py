@@ -87,6 +87,13 @@ def test_near_copies_in_a_large_group_are_accepted(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: 0 if i < 12 else i for i in range(36)}
 
 
+def test_common_runs_are_counted_however_texts_are_split(spark):
+    texts = spark.range(1000).selectExpr("id", "concat(if(id % 50 = 0, 'one two three four five ', ''), 'x', id) AS text")
+    for parts in (1, 200):
+        rarity = near_duplicates.corpus_rarity(texts.repartition(parts, "id"))
+        assert len(rarity.runs) == 1 and np.allclose(rarity(rarity.runs), np.log(0.02) / np.log(0.01))
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     docs = spark.createDataFrame([(i, "w " * (i % 9), "abc"[i % 3] if i % 7 else None) for i in range(3000)],
                                  "doc_id long, text string, source string")
