@@ -3,8 +3,9 @@
 Texts are compared as weighted sets of runs of five words. A run weighs its count in the
 text times its rarity in the corpus. Improved consistent weighted sampling draws runs from
 each set such that two sets agree in a draw as often as their weighted Jaccard similarity
-says; texts that agree in a band of draws are candidates, and each candidate pair is
-verified on the whole texts.
+says; texts that agree in a band of draws are compared with a few of each other, which joins
+most large groups. What is still apart is then searched without chance: two texts that are
+alike share one of their rarest runs. Each candidate pair is verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ BANDS, BAND_DRAWS = 12, 3
 COMMON = 0.01
 KNOWN = 0.003
 SLACK = 0.0015
-ROUNDS = 3
+ROUNDS = 2
 LEADERS = 8
 
 
@@ -150,6 +151,57 @@ def band_keys(texts: DataFrame, rarity: Rarity) -> DataFrame:
     return texts.select("node", "text").mapInArrow(run, "node binary, bands array<long>")
 
 
+def rarest_runs(texts: DataFrame, rarity: Rarity, least: float) -> DataFrame:
+    """One row for each of the rarest runs of a text: so many that the others make up less
+    than ``least`` of it. Two texts of that similarity, weighted or not, share one of them.
+
+    ``n`` and ``w`` are the run's count and weight; ``size`` and ``rest`` are the counts of
+    all runs and of those left out, ``heavy`` and ``heavy_rest`` their weights.
+    """
+    names = ["node", "run", "n", "w", "size", "rest", "heavy", "heavy_rest"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch):
+                row, runs, count = shingles(block.column("text"), WORDS)
+                order = np.lexsort((runs, rarity.share(runs), row))
+                row, runs, count = row[order], runs[order], count[order]
+                weight = count * rarity(runs)
+                size, heavy = (np.bincount(row, x, block.num_rows) for x in (count, weight))
+                before = np.cumsum(count) - count - (np.cumsum(size) - size)[row]
+                kept = before <= (1 - least) * size[row] + 1e-6
+                rest, heavy_rest = (np.bincount(row[~kept], x[~kept], block.num_rows) for x in (count, weight))
+                row = row[kept]
+                yield pa.record_batch([
+                    block.column("node").take(pa.array(row)), pa.array(runs[kept].astype(np.int64)),
+                    *(pa.array(x.astype(np.float32)) for x in (count[kept], weight[kept], size[row], rest[row],
+                                                               heavy[row], heavy_rest[row]))], names)
+
+    return texts.select("node", "text").mapInArrow(
+        run, "node binary, run long, " + ", ".join(f"{n} float" for n in names[2:]))
+
+
+def possible_pairs(rare: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of texts of different classes that may reach a similarity of ``least``.
+
+    What two texts share is at most what their rarest runs share and all the other runs of
+    one of them; pairs for which that is too little are left out.
+    """
+    members = rare.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = (members.select("run", F.xxhash64("root").alias("root")).groupBy("run")
+             .agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("run"))
+    members = stored(members.join(stored(split, "split"), "run"), "rarest")
+    a, b = (members.select("run", *[F.col(c).alias(f"{c}_{side}") for c in members.columns if c != "run"]) for side in "ab")
+    enough = least / (1 + least) - 1e-5
+    return (a.join(b, "run").where("node_a < node_b AND root_a <> root_b")
+            .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+            .agg(F.sum(F.least("n_a", "n_b")).alias("n"), F.sum(F.least("w_a", "w_b")).alias("w"),
+                 *[F.first(f"{c}_{side}").alias(f"{c}_{side}") for c in ("size", "rest", "heavy", "heavy_rest") for side in "ab"])
+            .where((F.col("n") + F.greatest("rest_a", "rest_b") >= enough * (F.col("size_a") + F.col("size_b")))
+                   | (F.col("w") + F.greatest("heavy_rest_a", "heavy_rest_b") >= enough * (F.col("heavy_a") + F.col("heavy_b"))))
+            .select("a", "b"))
+
+
 def similarity(left: pa.Array, right: pa.Array, rarity: Rarity) -> np.ndarray:
     """Jaccard similarity of the texts in two columns, row by row: the weighted or the plain
     one, whichever is larger. Within a large group of near copies the text they share is
@@ -180,6 +232,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, rarity: Rarity, least: float)
                 alike = pa.array(similarity(block.column("text_a"), block.column("text_b"), rarity) >= least)
                 yield block.select(["a", "b"]).filter(alike)
 
+    # Written pairs have a known size: if they are few, texts outside them are never shuffled.
+    pairs = stored(pairs, "pairs")
+    texts = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
     a, b = (texts.select(F.col("node").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
     return pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a binary, b binary")
 
@@ -198,9 +253,9 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     run; texts without words are only compared as a whole. ``keeper`` names the text of the
     one document to keep. Classes join what a chain of similar texts connects.
 
-    Within a band each text is compared with one leader, never with all. Bands whose texts
-    are then still in several classes are gone through again with ``LEADERS`` others, from
-    different classes, ``ROUNDS`` times in all or until a round finds no link.
+    Within a band each text is first compared with one leader, and where several classes
+    remain with ``LEADERS`` others from different classes. Then all pairs of texts from
+    different classes that may be similar by their rarest runs are compared.
     """
     rows = stored(docs.select(F.col("doc_id").cast("long"), text_key().alias("node")), "rows")
     nodes = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))
@@ -234,6 +289,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         roots = _joined(links, roots)
     if roots is None:
         roots = texts.select("node", F.col("node").alias("root")).limit(0)
+    pairs = possible_pairs(rarest_runs(texts, rarity, least), roots, least)
+    roots = _joined(stored(_verified(pairs, texts, rarity, least), "links"), roots)
     classes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     chosen = classes.groupBy("root").agg(F.min("first_id").alias("class_id"),
                                          F.min_by("node", F.struct("first_id", "node")).alias("keeper"))

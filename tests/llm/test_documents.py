@@ -78,6 +78,16 @@ def test_near_copies_share_a_class(docs):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6, 7, 8, 9, 10]
 
 
+def test_pairs_that_only_meet_in_a_crowd_are_found(spark):
+    # Made-up documents: 300 hold the same passage, and two each of them are near copies.
+    words = lambda mark, n: " ".join(f"{mark}v{i}" for i in range(n))
+    crowd = spark.createDataFrame([(i, " ".join([words("p", 174), words(f"pair{i // 2}", 10), words(f"own{i}", 14)]))
+                                   for i in range(300)], "doc_id long, text string")
+    others = spark.range(1000, 21_000).selectExpr("id AS doc_id", "concat('some ', id) AS text")
+    got = near_duplicates.duplicate_classes(crowd.union(others)).where("doc_id < 1000").collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(300)}
+
+
 def test_near_copies_in_a_large_group_are_accepted(spark):
     # Made-up documents: a third are one text with one word changed, each another one.
     base, rows = _text(1, 100).split(), [(i, _text(i + 50, 100)) for i in range(12, 36)]
