@@ -55,9 +55,9 @@ def train(texts: list[str], labels: list[str], size: int = 16, epochs: int = 5,
         bucket, row = subwords(part.column(0))
         for first in range(0, part.num_rows, 256):
             some = (row >= first) & (row < first + 256)
-            size = min(256, part.num_rows - first)
-            x[at + first:at + first + size] = np.bincount(
-                (row[some] - first) * BUCKETS + bucket[some], minlength=size * BUCKETS).reshape(size, BUCKETS)
+            n = min(256, part.num_rows - first)
+            x[at + first:at + first + n] = np.bincount(
+                (row[some] - first) * BUCKETS + bucket[some], minlength=n * BUCKETS).reshape(n, BUCKETS)
         at += part.num_rows
     x /= np.maximum(x.sum(axis=1, keepdims=True), 1)
     rng = np.random.default_rng(seed)

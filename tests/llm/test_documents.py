@@ -165,6 +165,14 @@ def test_classifiers_on_held_out_texts(spark, docs):
     assert found[1] == "en" and found[5] == found[6] == found[7] == "und"
 
 
+def test_language_model_keeps_its_width_for_any_number_of_texts():
+    # Made-up languages: each has its own letter before every word's number.
+    texts = [_text(i, 40).replace("w", "aeiou"[i % 4]) for i in range(257)]
+    weights = language.train(texts, [f"l{i % 4}" for i in range(257)]).weights
+    spread = np.linalg.svd(weights, compute_uv=False)
+    assert spread[2] > 0.01 * spread[0]  # one dimension cannot tell four languages apart
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert packing.pack_documents(empty).count() == 0
