@@ -97,7 +97,10 @@ def learn_terms(texts: pa.Array, toxic: np.ndarray, most: int = MOST_TERMS) -> l
         open_ = np.where(marked > 0, 0.5, open_)
         # Longer and shorter forms of a taken term mark the same texts.
         taken |= np.bincount(code, marked[doc], len(found)) >= 0.95 * np.maximum(bad, 1)
-    return terms
+    # Stems match exactly; the words behind them are kept too, so that misspellings match.
+    stems, known = tuple(term for term, whole in terms if not whole), set(terms)
+    return terms + [t for t, c, b in zip(every, clean, bad)
+                    if t[1] and t not in known and t[0].startswith(stems) and c <= 0.02 * b]
 
 
 def build_automaton(terms: list[tuple[bytes, bool]], edits: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

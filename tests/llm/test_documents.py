@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -165,6 +166,15 @@ def test_classifiers_on_held_out_texts(spark, docs):
     assert found[1] == "en" and found[5] == found[6] == found[7] == "und"
 
 
+def test_misspelled_stems_are_found():
+    # Made-up insults that share a stem.
+    texts = [_text(i, 30) + (f" grumble{['foo', 'bar', 'zip'][i % 3]}" if i % 4 == 0 else "") for i in range(400)]
+    model = toxicity.train(texts, [int(i % 4 == 0) for i in range(400)])
+    assert any(not whole for _, whole in model.terms)
+    found = model.features(pa.array(["a grxmblefoo b", "grumblebar", "grumblers", "a river"])).sum(axis=1) > 0
+    assert found.tolist() == [True, True, True, False]
+
+
 def test_language_model_keeps_its_width_for_any_number_of_texts():
     # Made-up languages: each has its own letter before every word's number.
     texts = [_text(i, 40).replace("w", "aeiou"[i % 4]) for i in range(257)]
