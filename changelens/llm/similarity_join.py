@@ -76,7 +76,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
             for block in blocks(batch):
                 fresh.append(shingle_sets(block.column("text"))[1])
                 seen += block.num_rows
-                if sum(map(len, fresh)) > 4_000_000:
+                if sum(map(len, fresh)) > 1_000_000:
                     keys, counts = merge()
                     fresh, seen = [], 0
         keys, counts = merge()
