@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changelens.functions.payload import record_text
 from changelens.functions.scope import CaptureScope, apply_scope
 from changelens.functions.timefmt import ms_to_ts, utc_day
+from changelens.session import scratch_path
 from changelens.sources.messages import (quarantined, read_messages, valid_changes,
                                          with_after_image)
 
@@ -38,6 +40,11 @@ def write_records(records: DataFrame, path: str, mode: str = "append") -> None:
      .write.mode(mode).partitionBy("database", "day").parquet(path))
 
 
+def stored_schema(records: DataFrame) -> T.StructType:
+    """The columns of a stored record table, named so that an empty one can be read too."""
+    return T.StructType([*records.schema.fields, T.StructField("day", T.DateType())])
+
+
 def write_quarantine(rejected: DataFrame, path: str, mode: str = "append") -> None:
     rejected.write.mode(mode).parquet(path)
 
@@ -45,29 +52,29 @@ def write_quarantine(rejected: DataFrame, path: str, mode: str = "append") -> No
 def change_log_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Normalised change records of the message log (no scope filter).
 
-    With ``out_dir`` the records are also written to ``<out_dir>/records`` (partitioned
-    by database and day) and the rejected messages to ``<out_dir>/quarantine``.
+    The records are written to ``<out_dir>/records`` (partitioned by database and day) and
+    the rejected messages to ``<out_dir>/quarantine``; without ``out_dir`` both go to a new
+    folder below the shared checkpoint folder. Returns the stored records.
     """
+    out_dir = out_dir or scratch_path(spark, "change-log")
     messages = read_messages(spark, tables_dir)
     records = records_of(messages)
-    if out_dir is not None:
-        write_records(records, f"{out_dir}/records")
-        write_quarantine(quarantined(messages), f"{out_dir}/quarantine")
-        return spark.read.parquet(f"{out_dir}/records").select(*RECORD_COLUMNS)
-    return records
+    write_records(records, f"{out_dir}/records")
+    write_quarantine(quarantined(messages), f"{out_dir}/quarantine")
+    return spark.read.schema(stored_schema(records)).parquet(f"{out_dir}/records").select(*RECORD_COLUMNS)
 
 
 def change_log_quarantine(spark: SparkSession, tables_dir: str,
                           out_path: str | None = None) -> DataFrame:
     """Every malformed message with its rejection reason (tombstones are not rejected).
 
-    With ``out_path`` the rejected messages are also appended to the quarantine table
-    there.
+    The messages are appended to the quarantine table at ``out_path``, or to a new one below
+    the shared checkpoint folder. Returns the table.
     """
+    out_path = out_path or scratch_path(spark, "quarantine")
     rejected = quarantined(read_messages(spark, tables_dir))
-    if out_path is not None:
-        write_quarantine(rejected, out_path)
-    return rejected
+    write_quarantine(rejected, out_path)
+    return spark.read.schema(rejected.schema).parquet(out_path)
 
 
 def capture_scope(spark: SparkSession, tables_dir: str, database: str = "storefront",

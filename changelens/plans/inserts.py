@@ -23,6 +23,7 @@ from changelens.functions.timefmt import MS_PER_DAY, MS_PER_HOUR, floor_to, ms_t
 from changelens.operators.windows import (EVENT_TIME_SIZES, REPORT_GRAINS, grain_label_col,
                                           multi_grain_counts, typed_windows, window_counts_ms)
 from changelens.plans.common import SCOPED_CHANGES_SQL, changes_of
+from changelens.session import cut_lineage, scratch_path
 from changelens.sinks.report_table import append_report_files
 
 KEYS = ["database"]
@@ -72,13 +73,13 @@ def insert_rate_report(spark: SparkSession, tables_dir: str,
     """Inserts per database at the 10-second, hourly and daily grains, as report rows.
 
     Malformed envelopes are dropped here (``on_malformed="fail"`` stops the job instead);
-    the capture scope is applied before counting. With ``report_table`` (a file table
-    path) the rows are appended to it in batches of 1000 rows as a plain insert; use
-    :func:`changelens.sinks.report_table.append_report_jdbc` for a relational table.
+    the capture scope is applied before counting. The rows are appended to the file table
+    ``report_table``, or to a new one below the shared checkpoint folder, in batches of 1000
+    rows as a plain insert; use :func:`changelens.sinks.report_table.append_report_jdbc` for a
+    relational table. Returns the appended rows.
     """
-    rows = report_from_inserts(scoped_inserts(spark, tables_dir, scope, on_malformed), grains)
-    if report_table is not None:
-        append_report_files(rows, report_table)
+    rows = cut_lineage(report_from_inserts(scoped_inserts(spark, tables_dir, scope, on_malformed), grains))
+    append_report_files(rows, report_table or scratch_path(spark, "report"))
     return rows
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from changelens.functions.timefmt import MS_PER_HOUR, floor_to, parse_utc_text, utc_text
 from changelens.plans.common import table
 from changelens.plans.inserts import insert_rate_report
+from changelens.session import scratch_path
 from changelens.sinks.report_table import WINDOW_KEY, merge_report, write_merged_report
 
 
@@ -74,13 +75,12 @@ def report_rollup_from_stored(spark: SparkSession, tables_dir: str) -> DataFrame
 def report_upsert(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The report table after merging this run's report rows on the window key.
 
-    With ``out_path`` the merged table is also written there as a new table.
+    The merged table is written as a new table to ``out_path``, or below the shared checkpoint
+    folder, and returned.
     """
-    merged = merge_report(stored_report(spark, tables_dir), insert_rate_report(spark, tables_dir))
-    if out_path is not None:
-        write_merged_report(merged, out_path)
-        return spark.read.parquet(out_path)
-    return merged
+    out_path = out_path or scratch_path(spark, "merged-report")
+    write_merged_report(merge_report(stored_report(spark, tables_dir), insert_rate_report(spark, tables_dir)), out_path)
+    return spark.read.parquet(out_path)
 
 
 # ---------------------------------------------------------------------------------------

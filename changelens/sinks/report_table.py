@@ -4,9 +4,9 @@ The report table has the columns ``databases, windowStart, windowEnd, count, sys
 sinkType``. Two write modes exist:
 
 * append -- a plain insert, as the insert-rate job writes. Rows go out in batches of at
-  most ``batch_size`` rows; each batch is written by one Spark task, so a failed batch
-  is retried by the task retry policy (``spark.task.maxFailures``) and
-  a batch is never committed twice: JDBC batches run in one transaction per task, file
+  most ``batch_size`` rows; each batch is written by one Spark task. A failed batch is
+  retried by the task retry policy (``spark.task.maxFailures``), a failed file write also as
+  a whole, and a batch is never committed twice: JDBC batches run in one transaction per task, file
   batches are committed by the output committer only when their task succeeds.
 * merge -- keyed by ``(databases, sinkType, windowStart)``: new rows replace the stored
   row of their window, other windows keep their latest write. Running a merge twice with
@@ -25,6 +25,7 @@ from changelens.functions.report import REPORT_COLUMNS
 WINDOW_KEY = ["databases", "sinkType", "windowStart"]
 
 DEFAULT_BATCH_SIZE = 1000
+RETRIES = 5
 
 
 def _batched(rows: DataFrame, batch_size: int) -> DataFrame:
@@ -51,14 +52,21 @@ def append_report_jdbc(rows: DataFrame, url: str, table: str, properties: dict |
 
 
 def append_report_files(rows: DataFrame, path: str, batch_size: int = DEFAULT_BATCH_SIZE,
-                        file_format: str = "parquet") -> None:
+                        file_format: str = "parquet", retries: int = RETRIES) -> None:
     """Append report rows to a file table, one committed file per batch of rows.
 
-    Only Spark retries: a failed task is run again ``spark.task.maxFailures`` - 1 times, and
-    the output committer keeps the file of one successful attempt.
+    A write that fails is tried up to ``retries`` more times. The output committer publishes
+    files only when all batches have succeeded, so each row is in the table once.
     """
-    (_batched(rows.select(*REPORT_COLUMNS), batch_size).write.format(file_format)
-     .option("maxRecordsPerFile", str(batch_size)).mode("append").save(path))
+    batches = _batched(rows.select(*REPORT_COLUMNS), batch_size)
+    for left in range(retries, -1, -1):
+        try:
+            (batches.write.format(file_format)
+             .option("maxRecordsPerFile", str(batch_size)).mode("append").save(path))
+            return
+        except Exception:
+            if not left:
+                raise
 
 
 def merge_report(current: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The change-message log: reading, envelope parsing and validity classes.
 
 A message log row carries a change envelope as JSON text in ``value``. Parsing uses one
-fixed envelope schema with Spark's JSON reader (a corrupt-record column marks text that
-is not a JSON object), so only the fields a job needs are decoded and the payload is
-skipped unless asked for.
+fixed envelope schema with Spark's JSON reader, so only the fields a job needs are decoded
+and the payload is skipped unless asked for. The text is read as the first of two elements of
+a JSON array: text that is not exactly one JSON object leaves no such pair.
 
 Every message falls in exactly one class, checked in this order:
 
@@ -34,7 +34,7 @@ UNKNOWN_OP = "unknown_op"
 MALFORMED_REASONS = (UNPARSEABLE, NO_SOURCE, NO_TS, UNKNOWN_OP)
 STATUSES = (VALID, TOMBSTONE) + MALFORMED_REASONS
 
-_CORRUPT = "_corrupt_envelope"
+_END = "_end"
 
 MESSAGE_COLUMNS = ["topic", "log_partition", "log_offset", "msg_key", "value", "log_ts"]
 
@@ -115,7 +115,7 @@ def envelope_schema(snapshot: bool = False, after_keys: bool = False,
     ]
     if after_keys:
         fields.append(T.StructField("after", T.MapType(T.StringType(), T.StringType())))
-    fields.append(T.StructField(_CORRUPT, T.StringType()))
+    fields.append(T.StructField(_END, T.BooleanType()))
     return T.StructType(fields)
 
 
@@ -123,14 +123,6 @@ def _is_tombstone(value: Column) -> Column:
     return value.isNull() | F.regexp_like(value, F.lit(r"^\s*(null)?\s*$"))
 
 
-def _is_object(value: Column) -> Column:
-    """Whether text is a JSON object, whatever the types of its fields. Only texts that do not
-    fit the envelope's types are looked at again."""
-    read = F.from_json(value, f"op string, {_CORRUPT} string",
-                       {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
-    return read.isNotNull() & read[_CORRUPT].isNull()
-
-
 def parse_envelopes(messages: DataFrame, snapshot: bool = False,
                     after_keys: bool = False, lsn: bool = False,
                     tx_id: bool = False) -> DataFrame:
@@ -141,20 +133,23 @@ def parse_envelopes(messages: DataFrame, snapshot: bool = False,
     after_fields (``after`` as Spark's map of field to text: right keys and JSON nulls,
     but numbers re-rendered -- use :func:`with_after_image` where digits matter).
 
-    The envelope is decoded exactly once per message: the parsed struct is produced by a
-    generator (``inline_outer`` of a one-element array), which the optimizer cannot
-    inline into later filters, so status tests never re-parse the text. Text that is not
-    blank never parses to a null struct: it either decodes or fills the corrupt column.
+    The envelope is decoded exactly once per message: the parsed value is produced by a
+    generator (``inline`` of a one-element array), which the optimizer cannot inline into
+    later filters, so status tests never re-parse the text.
     """
-    env = F.from_json(F.col("value"), envelope_schema(snapshot, after_keys, lsn, tx_id),
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-                       "allowSingleQuotes": "false"})
-    df = messages.select(*messages.columns, F.inline_outer(F.array(env)))
+    closed = F.concat(F.lit("["), F.col("value"), F.lit(f',{{"{_END}":true}}]'))
+    parsed = F.from_json(closed, T.ArrayType(envelope_schema(snapshot, after_keys, lsn, tx_id)),
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    df = messages.select(*messages.columns, F.inline(F.array(F.struct(parsed.alias("_parsed")))))
+    env = F.get("_parsed", F.lit(0))
+    one_object = (F.size("_parsed") == 2) & env.isNotNull() & F.get("_parsed", F.lit(1))[_END]
+    df = df.select(*messages.columns, F.coalesce(one_object, F.lit(False)).alias("_one_object"), env.alias("_env"))
+    df = df.select(*messages.columns, "_one_object", *[
+        F.col("_env")[f].alias(f) for f in envelope_schema(snapshot, after_keys, lsn, tx_id).names])
     src = F.col("source")
     status = (
         F.when(_is_tombstone(F.col("value")), F.lit(TOMBSTONE))
-        .when(~F.col("value").rlike(r"\}\s*$")
-              | (F.col(_CORRUPT).isNotNull() & ~_is_object(F.col("value"))), F.lit(UNPARSEABLE))
+        .when(~F.col("_one_object"), F.lit(UNPARSEABLE))
         .when(src.isNull() | src["db"].isNull() | src["schema"].isNull() | src["table"].isNull(),
               F.lit(NO_SOURCE))
         .when(F.col("ts_ms").isNull(), F.lit(NO_TS))

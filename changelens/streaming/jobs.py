@@ -43,6 +43,7 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 DEFAULT_DELAY = "12 hours"
+MERGE_SESSIONS = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 # Groups that changes other than reads are spread over: they only move the watermark.
 OTHER_GROUPS = 256
 DEFAULT_TRIGGER = "10 seconds"
@@ -221,7 +222,14 @@ def start_burst_sessions(messages: DataFrame, sink_path: str | None, checkpoint:
     else:
         writer = rows.writeStream.format("parquet").option("path", sink_path)
     writer = writer.outputMode("append").option("checkpointLocation", checkpoint)
-    return (trigger or Trigger()).apply(writer).start()
+    # A query takes its settings when it starts: reads of a hot database are to meet as sessions
+    # before the shuffle, whatever the caller's session says.
+    conf, before = messages.sparkSession.conf, messages.sparkSession.conf.get(MERGE_SESSIONS)
+    conf.set(MERGE_SESSIONS, "true")
+    try:
+        return (trigger or Trigger()).apply(writer).start()
+    finally:
+        conf.set(MERGE_SESSIONS, before)
 
 
 # ---------------------------------------------------------------------------------------

@@ -176,6 +176,15 @@ def test_late_update_does_not_revive_a_row(spark):
     ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":1} xx', "unparseable"),
     ("{'source':{'db':'d','schema':'s','table':'t'},'op':'c','ts_ms':1}", "unparseable"),
     ('[1]', "unparseable"),
+    ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":1} {"x":1}', "unparseable"),
+    ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":1},{"x":1}', "unparseable"),
+    ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":1} zz }', "unparseable"),
+    ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":1}]', "unparseable"),
+    ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":1}],[{"x":1}', "unparseable"),
+    ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":1,"after":{"x":NaN}}', "unparseable"),
+    ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":1', "unparseable"),
+    ('7', "unparseable"), ('"text"', "unparseable"), ('{}', "no_source"), (' null ', "tombstone"),
+    (' {"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":1}\n', "valid"),
     ('{"source":{"db":"d","schema":"s","table":"t"},"op":"c","ts_ms":1}', "valid")])
 def test_malformed_reasons(spark, value, reason):
     # Made-up envelopes, each with one fault.
