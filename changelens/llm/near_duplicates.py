@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.llm.components import connected
+from changelens.llm.sketches import least_difference, parity_sketches
 from changelens.llm.storage import stored
 from changelens.llm.text import blocks, mix, shingles
 
@@ -26,8 +27,8 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_DRAWS = 12, 3
 COMMON = 0.01
-KNOWN = 0.003
-SLACK = 0.0015
+KNOWN = 0.0006
+SLACK = 0.0003
 ROUNDS = 2
 LEADERS = 8
 
@@ -71,7 +72,7 @@ def corpus_rarity(texts: DataFrame) -> Rarity:
             for block in blocks(batch):
                 fresh.append(shingles(block.column("text"), WORDS)[1])
                 seen += block.num_rows
-                if sum(map(len, fresh)) > 4_000_000:
+                if sum(map(len, fresh)) > 1_000_000:
                     keys, counts = merge()
                     fresh, seen = [], 0
         keys, counts = merge()
@@ -132,74 +133,74 @@ def text_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(F.concat(F.lit("t"), text), F.concat(F.lit("n"), F.col(doc_id).cast("string")), F.lit("")).cast("binary")))
 
 
-def band_keys(texts: DataFrame, rarity: Rarity) -> DataFrame:
-    """node and bands for every text; texts without words have none."""
+def describe(texts: DataFrame, rarity: Rarity, least: float) -> DataFrame:
+    """node, size, bands, rare and sketch of every text; a text without words has no bands.
+
+    ``size`` counts the text's runs. ``rare`` are its rarest runs, so many that the others make
+    up less than ``least`` of it: two texts of that similarity, weighted or not, share one of
+    them. The sketch covers the runs of full weight.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, max_bytes=1 << 20):
                 row, runs, count = shingles(block.column("text"), WORDS)
+                weight = rarity(runs)
                 bands: list = [None] * block.num_rows
                 if len(row):
-                    drawn = weighted_draws(row, runs, count * rarity(runs), BANDS * BAND_DRAWS)
+                    drawn = weighted_draws(row, runs, count * weight, BANDS * BAND_DRAWS)
                     key = np.arange(BANDS, dtype=np.uint64)[None, :] + np.zeros((len(drawn), 1), np.uint64)
                     for k in range(BAND_DRAWS):
                         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + drawn[:, k::BAND_DRAWS])
                     for i, line in zip(np.unique(row).tolist(), key.view(np.int64)):
                         bands[i] = line
-                yield pa.record_batch([block.column("node"), pa.array(bands, pa.list_(pa.int64()))], ["node", "bands"])
-
-    return texts.select("node", "text").mapInArrow(run, "node binary, bands array<long>")
-
-
-def rarest_runs(texts: DataFrame, rarity: Rarity, least: float) -> DataFrame:
-    """One row for each of the rarest runs of a text: so many that the others make up less
-    than ``least`` of it. Two texts of that similarity, weighted or not, share one of them.
-
-    ``n`` and ``w`` are the run's count and weight; ``size`` and ``rest`` are the counts of
-    all runs and of those left out, ``heavy`` and ``heavy_rest`` their weights.
-    """
-    names = ["node", "run", "n", "w", "size", "rest", "heavy", "heavy_rest"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch):
-                row, runs, count = shingles(block.column("text"), WORDS)
+                size = np.bincount(row, count, block.num_rows).astype(np.int64)
+                odd = (count % 2 == 1) & (weight > 1 - 1e-9)
+                sketch = parity_sketches(row[odd], runs[odd], size)
                 order = np.lexsort((runs, rarity.share(runs), row))
                 row, runs, count = row[order], runs[order], count[order]
-                weight = count * rarity(runs)
-                size, heavy = (np.bincount(row, x, block.num_rows) for x in (count, weight))
                 before = np.cumsum(count) - count - (np.cumsum(size) - size)[row]
                 kept = before <= (1 - least) * size[row] + 1e-6
-                rest, heavy_rest = (np.bincount(row[~kept], x[~kept], block.num_rows) for x in (count, weight))
-                row = row[kept]
+                ends = np.cumsum(np.append(0, np.bincount(row[kept], minlength=block.num_rows)))
                 yield pa.record_batch([
-                    block.column("node").take(pa.array(row)), pa.array(runs[kept].astype(np.int64)),
-                    *(pa.array(x.astype(np.float32)) for x in (count[kept], weight[kept], size[row], rest[row],
-                                                               heavy[row], heavy_rest[row]))], names)
+                    block.column("node"), pa.array(size), pa.array(bands, pa.list_(pa.int64())),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(runs[kept].astype(np.int64))),
+                    pa.array(sketch, pa.binary())], ["node", "size", "bands", "rare", "sketch"])
 
     return texts.select("node", "text").mapInArrow(
-        run, "node binary, run long, " + ", ".join(f"{n} float" for n in names[2:]))
+        run, "node binary, size long, bands array<long>, rare array<long>, sketch binary")
 
 
-def possible_pairs(rare: DataFrame, roots: DataFrame, least: float) -> DataFrame:
-    """All pairs (a, b) of texts of different classes that may reach a similarity of ``least``.
+def possible_pairs(rare: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs (a, b) of texts of different classes that share one of their rarest runs.
 
-    What two texts share is at most what their rarest runs share and all the other runs of
-    one of them; pairs for which that is too little are left out.
+    The texts of a run's largest class need not ask each other.
     """
     members = rare.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = (members.select("run", F.xxhash64("root").alias("root")).groupBy("run")
-             .agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("run"))
-    members = stored(members.join(stored(split, "split"), "run"), "rarest")
-    a, b = (members.select("run", *[F.col(c).alias(f"{c}_{side}") for c in members.columns if c != "run"]) for side in "ab")
-    enough = least / (1 + least) - 1e-5
-    return (a.join(b, "run").where("node_a < node_b AND root_a <> root_b")
-            .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-            .agg(F.sum(F.least("n_a", "n_b")).alias("n"), F.sum(F.least("w_a", "w_b")).alias("w"),
-                 *[F.first(f"{c}_{side}").alias(f"{c}_{side}") for c in ("size", "rest", "heavy", "heavy_rest") for side in "ab"])
-            .where((F.col("n") + F.greatest("rest_a", "rest_b") >= enough * (F.col("size_a") + F.col("size_b")))
-                   | (F.col("w") + F.greatest("heavy_rest_a", "heavy_rest_b") >= enough * (F.col("heavy_a") + F.col("heavy_b"))))
-            .select("a", "b"))
+    split = (members.groupBy("run").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.mode("root").alias("largest"))
+             .where("x <> y").select("run", "largest"))
+    members = stored(members.join(split, "run"), "rarest")
+    others = members.select("run", F.struct("node", "root", (F.col("root") == F.col("largest")).alias("large")).alias("other"))
+    return (members.where("root <> largest").join(others, "run")
+            .where("root <> other.root AND (other.large OR node < other.node)")
+            .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct())
+
+
+def alike_enough(pairs: DataFrame, described: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` without those whose sketches rule out a similarity of ``least``.
+
+    Runs that only one of two texts has make up at most (1 - least) / (1 + least) of both. This
+    holds for weighted sets too, whose weights never exceed their counts.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = np.array([least_difference(x, y) for x, y in zip(
+                batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())], np.int64)
+            total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= (1 - least) / (1 + least) * total + 1e-6))
+
+    a, b = (described.select(F.col("node").alias(s), F.col("size").alias(f"size_{s}"), F.col("sketch").alias(f"sketch_{s}"))
+            for s in "ab")
+    return pairs.join(b, "b").join(a, "a").mapInArrow(run, "a binary, b binary")
 
 
 def similarity(left: pa.Array, right: pa.Array, rarity: Rarity) -> np.ndarray:
@@ -261,7 +262,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     nodes = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     texts = stored(docs.select(text_key().alias("node"), "text").dropDuplicates(["node"]), "texts")
     rarity = corpus_rarity(texts)
-    keyed = stored(band_keys(texts, rarity).select("node", F.explode("bands").alias("key")), "bands")
+    described = stored(describe(texts, rarity, least), "described")
+    keyed = described.select("node", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("key")
     keyed = stored(keyed.join(shared, "key"), "candidates")
     roots = None
@@ -283,13 +285,15 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         pairs = (pairs.select(F.col("lead.node").alias("a"), F.col("node").alias("b"))
                  .withColumn("low", F.least("a", "b")).withColumn("high", F.greatest("a", "b"))
                  .dropDuplicates(["low", "high"]).select("a", "b"))
-        links = stored(_verified(pairs, texts, rarity, least), "links")
+        links = stored(_verified(alike_enough(pairs, described, least), texts, rarity, least), "links")
         if links.isEmpty():
             break
         roots = _joined(links, roots)
     if roots is None:
         roots = texts.select("node", F.col("node").alias("root")).limit(0)
-    pairs = possible_pairs(rarest_runs(texts, rarity, least), roots, least)
+    rare = described.select("node", F.explode("rare").alias("run"))
+    shared = rare.groupBy("run").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("run")
+    pairs = alike_enough(possible_pairs(stored(rare.join(shared, "run"), "rarest"), roots), described, least)
     roots = _joined(stored(_verified(pairs, texts, rarity, least), "links"), roots)
     classes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     chosen = classes.groupBy("root").agg(F.min("first_id").alias("class_id"),
@@ -302,10 +306,10 @@ def without_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` without all but one document of each class, the one with the
     smallest doc_id; repeated rows count as copies."""
     keep = (duplicate_classes(docs, least).where("node = keeper")
-            .groupBy(F.col("node").alias("_node")).agg(F.min("doc_id").alias("_id")))
-    rows = docs.withColumn("_key", text_key())
-    return (rows.join(keep, (F.col("_key") == F.col("_node")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_id")))
-            .dropDuplicates(["_key"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+            .groupBy("node").agg(F.min("doc_id").alias("id")).select(F.struct("node", "id").alias("keep")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text_key().alias("key"))
+    return (rows.join(keep, (F.col("key") == F.col("keep.node")) & F.col("row.doc_id").cast("long").eqNullSafe(F.col("keep.id")))
+            .dropDuplicates(["key"]).select("row.*"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

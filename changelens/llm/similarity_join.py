@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.llm.components import connected
+from changelens.llm.sketches import least_difference, parity_sketches
 from changelens.llm.storage import stored
 from changelens.llm.text import blocks, mix, range_hashes, text_bytes
 
 WORDS = 4
 LEAST_PERCENT = 85
-COMMON, SLACK = 0.002, 0.001
+COMMON, SLACK = 0.0006, 0.0003
 LONG_LIST = 64
 ROUNDS = 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -91,9 +92,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 def describe(docs: DataFrame, common: np.ndarray, least_percent: int) -> DataFrame:
     """doc_id, n (shingles), node (the same for equal sets), sketch and rare for each row.
 
-    ``rare`` holds the rarest shingles: without them too few are left to be similar. The
-    sketch has two to four bits a shingle, each telling whether an odd number of shingles falls on it,
-    so two sets differ in at least as many shingles as their sketches differ in bits.
+    ``rare`` holds the rarest shingles: without them too few are left to be similar.
     """
     order = np.argsort(common)
     known = common[order]
@@ -111,34 +110,19 @@ def describe(docs: DataFrame, common: np.ndarray, least_percent: int) -> DataFra
                 kept = np.arange(len(hashes)) - first[row] <= n[row] - (-(-least_percent * n[row] // 100))
                 rare = hashes[by_rank][kept]
                 ends = np.cumsum(np.append(0, np.bincount(row[kept], minlength=block.num_rows)))
-                bits = 64 << np.maximum(0, np.ceil(np.log2(np.maximum(n, 1) / 32))).astype(np.int64)
-                start = np.cumsum(bits) - bits
-                odd = np.bincount(start[row] + (hashes % bits[row].astype(np.uint64)).astype(np.int64), minlength=int(bits.sum())) % 2
-                packed = np.packbits(odd.astype(bool), bitorder="little").tobytes()
                 names = [np.zeros(block.num_rows, np.uint64) for _ in range(2)]
                 for name, seed in zip(names, (0x5851F42D4C957F2D, 0x14057B7EF767814F)):
                     np.add.at(name, row, mix(hashes ^ np.uint64(seed)))
                 keys = np.stack(names, axis=1)
                 yield pa.record_batch([
                     block.column("doc_id"), pa.array(n, pa.int64()), pa.array([k.tobytes() for k in keys], pa.binary()),
-                    pa.array([packed[a // 8:(a + b) // 8] for a, b in zip(start.tolist(), bits.tolist())], pa.binary()),
+                    pa.array(parity_sketches(row, hashes, n), pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare.view(np.int64)))],
                     ["doc_id", "n", "node", "sketch", "rare"])
 
     return docs.mapInArrow(run, "doc_id long, n long, node binary, sketch binary, rare array<long>")
 
 
-def least_difference(a: bytes, b: bytes) -> int:
-    """In how many shingles two sets differ at least, by their sketches."""
-    if len(a) < len(b):
-        a, b = b, a
-    x, y, bits = int.from_bytes(a, "little"), int.from_bytes(b, "little"), 8 * len(a)
-    while bits > 8 * len(b):
-        bits //= 2
-        x = (x >> bits) ^ (x & ((1 << bits) - 1))
-    return (x ^ y).bit_count()
-
-
 def divide_skip(query: np.ndarray, first: np.ndarray, hashes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """(sets, shared): which sets hold at least ``least`` elements of ``query``, and how many.
 
