@@ -57,11 +57,12 @@ def corpus_rarity(texts: DataFrame) -> Rarity:
     """In what share of ``texts``, which are distinct, each common run of words occurs.
 
     A first pass finds the runs that may be common: a task takes SLACK of its texts off each
-    count and forgets runs without a rest, so no count is low by more than SLACK of all
-    texts. A second pass counts exactly these runs.
+    count and forgets runs without a rest; one with 1,000 texts or more also leaves out runs
+    that it met once. No count is low by more than SLACK and a thousandth of all texts, so none
+    of the runs that weigh less is missed. A second pass counts exactly the runs found.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, fresh, seen = np.zeros(0, np.uint64), np.zeros(0), [], 0
+        keys, counts, fresh, seen, rows = np.zeros(0, np.uint64), np.zeros(0), [], 0, 0
 
         def merge() -> tuple[np.ndarray, np.ndarray]:
             every, at = np.unique(np.concatenate([keys, *fresh]), return_inverse=True)
@@ -71,11 +72,13 @@ def corpus_rarity(texts: DataFrame) -> Rarity:
         for batch in batches:
             for block in blocks(batch):
                 fresh.append(shingles(block.column("text"), WORDS)[1])
-                seen += block.num_rows
+                seen, rows = seen + block.num_rows, rows + block.num_rows
                 if sum(map(len, fresh)) > 1_000_000:
                     keys, counts = merge()
                     fresh, seen = [], 0
         keys, counts = merge()
+        if rows >= 1000:  # runs that a task met about once are no sign of a common one
+            keys, counts = keys[counts >= 1], counts[counts >= 1]
         yield pa.record_batch([pa.array(keys.astype(np.int64)), pa.array(counts)], ["run", "docs"])
 
     total = texts.count()

@@ -62,8 +62,9 @@ def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.nd
 def common_shingles(docs: DataFrame) -> np.ndarray:
     """Shingles that occur in about COMMON of the documents or more, the rarest first.
 
-    A task takes SLACK of its documents off each count and forgets shingles without a rest,
-    so at most 1/SLACK times as many are left as a document has on average.
+    A task takes SLACK of its documents off each count, forgets shingles without a rest, and
+    leaves out those that it met once. At most 1/SLACK times as many are left as a document has on
+    average. They only decide which shingles have lists, so a rough count loses no link.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, fresh, seen = np.zeros(0, np.uint64), np.zeros(0), [], 0
@@ -81,7 +82,8 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
                     keys, counts = merge()
                     fresh, seen = [], 0
         keys, counts = merge()
-        yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts)], ["shingle", "docs"])
+        often = counts >= 1
+        yield pa.record_batch([pa.array(keys[often].view(np.int64)), pa.array(counts[often])], ["shingle", "docs"])
 
     least = max(2, (COMMON - SLACK) * docs.count())
     found = (docs.select("text").mapInArrow(find, "shingle long, docs double")

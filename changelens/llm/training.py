@@ -11,8 +11,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MOST_BYTES = 200_000
-
 
 def in_fold(folds: int, fold: int, doc_id: str = "doc_id") -> Column:
     """Whether a document belongs to one of ``folds`` fixed parts of the corpus."""
@@ -23,8 +21,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int, by_label: bool
     """Texts and labels of at most ``rows`` labelled documents (of each label, if
     ``by_label``), chosen by a hash of their ids.
 
-    ``labels`` holds doc_id and label; null labels and texts of over 200,000 bytes are left
-    out. Ids are chosen first, so only the chosen texts leave the scan.
+    ``labels`` holds doc_id and label; null labels and texts are left out. Ids are chosen first,
+    so only the chosen texts leave the scan.
     """
     known = (labels.where("label IS NOT NULL AND doc_id IS NOT NULL")
              .select("doc_id", "label", F.xxhash64("doc_id").alias("_hash"),
@@ -37,7 +35,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int, by_label: bool
     chosen = (known.join(F.broadcast(counts), "_group").where(low)
               .withColumn("_n", F.row_number().over(order))
               .where(F.col("_n") <= rows).select("doc_id", "label"))
-    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= MOST_BYTES)
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     # Broadcasting is safe: ``rows`` bounds the chosen ids.
     return texts.join(F.broadcast(chosen), "doc_id")
 
