@@ -129,13 +129,11 @@ def mix_rates(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated or left out as ``mix_rates`` decides."""
-    rates = (mix_rates(docs, **options).where("copies > 0")
-             .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
-                     F.col("copies").alias("_copies")))
-    joined = docs.join(rates, docs["doc_id"].eqNullSafe(rates["_id"])
-                       & docs["source"].eqNullSafe(rates["_source"]))
-    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*[docs[c] for c in docs.columns]))
+    rates = mix_rates(docs, **options).where("copies > 0").select(F.struct("doc_id", "source", "copies").alias("rate"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return (rows.join(rates, F.col("row.doc_id").eqNullSafe(F.col("rate.doc_id"))
+                      & F.col("row.source").eqNullSafe(F.col("rate.source")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("rate.copies")))).select("row.*"))
 
 
 def mixed_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

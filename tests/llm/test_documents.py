@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from changelens.llm import (fingerprints, language, mixing, near_duplicates, packing, quality,
@@ -118,6 +119,15 @@ def test_mix_reaches_targets_and_repeats(spark):
     assert mixing.mix_documents(docs).count() == got.copies.sum()
 
 
+def test_stages_keep_columns_named_like_their_own(spark, docs):
+    names = ["_copies", "_copy", "_key", "_node", "key", "keep", "row", "rate", "copies"]
+    wide = docs.select("*", *[F.col("doc_id").cast("string").alias(n) for n in names])
+    for stage in (near_duplicates.without_duplicates, mixing.mix_documents):
+        out = stage(wide)
+        assert out.columns == wide.columns
+        assert all(r[n] == str(r.doc_id) for r in out.collect() for n in names)
+
+
 def test_fingerprints_follow_edits():
     text = _text(5, 300)
     a, b, edited, other = fingerprints.fingerprint_texts([text, text, text[:900] + "zz" + text[900:], _text(6, 300)])
