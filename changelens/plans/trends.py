@@ -126,15 +126,9 @@ def daily_insert_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 ALERT_DAYS = 7
 
 
-def insert_rate_alerts(spark: SparkSession, tables_dir: str, factor: int = 5) -> DataFrame:
-    """Hours in which a database's inserts depart strongly from its usual level.
-
-    An hour is compared with the same hour of the seven days before it: ``expected`` is the
-    median of their counts, ``spread`` the median distance from it (at least 1). Hours that
-    differ by more than ``factor`` spreads are returned as a ``surge`` or a ``drop``. Each
-    database is judged from a week after its first insert up to the last full hour of the
-    whole log, so one that fell silent is noticed.
-    """
+def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserts per database and hour (database, start_ms, count), 0 for quiet hours, from its
+    first insert up to the last full hour of the whole log."""
     hour = floor_to("ts_ms", MS_PER_HOUR)
     hourly = cut_lineage(changes_of(spark, tables_dir).groupBy("database", hour.alias("start_ms")).agg(
         F.count_if(F.col("op") == INSERT).alias("count"), F.max("ts_ms").alias("last_ms")))
@@ -144,7 +138,19 @@ def insert_rate_alerts(spark: SparkSession, tables_dir: str, factor: int = 5) ->
             .where(F.col("first") <= last_hour)
             .select("database", F.explode(F.sequence("first", F.lit(last_hour).cast("bigint"),
                                                      F.lit(MS_PER_HOUR).cast("bigint"))).alias("start_ms")))
-    series = grid.join(hourly.drop("last_ms"), ["database", "start_ms"], "left").fillna(0, ["count"])
+    return grid.join(hourly.drop("last_ms"), ["database", "start_ms"], "left").fillna(0, ["count"])
+
+
+def insert_rate_alerts(spark: SparkSession, tables_dir: str, factor: int = 5) -> DataFrame:
+    """Hours in which a database's inserts depart strongly from its usual level.
+
+    An hour is compared with the same hour of the seven days before it: ``expected`` is the
+    median of their counts, ``spread`` the median distance from it (at least 1). Hours that
+    differ by more than ``factor`` spreads are returned as a ``surge`` or a ``drop``. Each
+    database is judged from a week after its first insert up to the last full hour of the
+    whole log, so one that fell silent is noticed.
+    """
+    series = hourly_series(spark, tables_dir)
     w = Window.partitionBy("database").orderBy("start_ms")
     middle = ALERT_DAYS // 2
     judged = (series.withColumn("usual", F.array(*[F.lag("count", 24 * d).over(w) for d in range(1, ALERT_DAYS + 1)]))
@@ -157,6 +163,48 @@ def insert_rate_alerts(spark: SparkSession, tables_dir: str, factor: int = 5) ->
                     F.when(F.col("count") > F.col("expected"), "surge").otherwise("drop").alias("kind")))
 
 
+FORECAST_HOURS = 24
+# How much less each earlier day counts in a forecast.
+DAY_WEIGHT = 0.9
+# Inserts' worth of belief that an hour of the day is like the database's mean hour.
+LEVEL_INSERTS = 2.0
+
+
+def forecast_inserts(series: DataFrame) -> DataFrame:
+    """Hourly inserts expected in the last day of each series and in the day after it.
+
+    ``series`` holds database, start_ms and count for every hour; all series end together.
+    An hour is expected to be like the same hour of all days before its own, recent days
+    weighing more, and drawn towards the mean hour of the database as long as only few
+    inserts tell them apart. Only databases whose series begins before its last day are
+    forecast. ``actual`` is the count of the last day's hours, null for the hours to come.
+    """
+    last_ms = series.agg(F.max("start_ms")).first()[0] or 0
+    aged = series.withColumn("ago", F.expr(f"({last_ms}L - start_ms) DIV {MS_PER_HOUR}"))
+    # What is ``hidden`` from a forecast: the last day's hours from that of the last day.
+    known = aged.withColumn("hidden", F.explode(F.array(F.lit(FORECAST_HOURS), F.lit(0)))).where("ago >= hidden")
+    weight = F.pow(F.lit(DAY_WEIGHT), F.floor((F.col("ago") - F.col("hidden")) / FORECAST_HOURS))
+    slots = known.groupBy("database", "hidden", F.pmod("ago", F.lit(FORECAST_HOURS)).alias("slot")).agg(
+        F.sum(weight * F.col("count")).alias("total"), F.sum(weight).alias("weight"))
+    # Every hour of the day is forecast, also those that no known day covers yet.
+    levels = (slots.groupBy("database", "hidden").agg((F.sum("total") / F.sum("weight")).alias("level"))
+              .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(FORECAST_HOURS - 1)))))
+    expected = F.when(F.col("level") > 0, (F.coalesce("total", F.lit(0.0)) + LEVEL_INSERTS)
+                      / (F.coalesce("weight", F.lit(0.0)) + LEVEL_INSERTS / F.col("level"))).otherwise(0.0)
+    start = F.lit(last_ms) + (FORECAST_HOURS - F.col("hidden") - F.col("slot")) * F.lit(MS_PER_HOUR)
+    begun = aged.where(F.col("ago") >= FORECAST_HOURS).select("database").distinct()
+    return (levels.join(slots, ["database", "hidden", "slot"], "left").join(begun, "database", "left_semi")
+            .select("database", start.alias("start_ms"), expected.alias("expected"))
+            .join(series, ["database", "start_ms"], "left")
+            .select("database", ms_to_ts("start_ms").alias("window_start"), "expected", F.col("count").alias("actual")))
+
+
+def insert_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each database's expected inserts for the coming day by hour, with its last day forecast
+    in the same way as proof."""
+    return forecast_inserts(cut_lineage(hourly_series(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB), checked against the jobs in the test suite.
 # ---------------------------------------------------------------------------------------
