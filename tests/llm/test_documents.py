@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from changelens.llm import (fingerprints, language, mixing, near_duplicates, packing, quality,
                             token_files, toxicity)
 from changelens.session import scratch_path
+from tests.conftest import data_root
 
 SCHEMA = "doc_id long, text string, source string, start string"
 WORDS = [f"w{i}x" for i in range(400)]
@@ -185,6 +186,29 @@ def test_misspelled_stems_are_found():
     assert found.tolist() == [True, True, True, False]
 
 
+def test_repeated_stems_and_rare_slips():
+    # Made-up texts: a stem that clean texts hold once and toxic ones four times, and an insult
+    # in some toxic texts, spelled wrongly or within marks of quotation in the last ones.
+    texts = [_text(i, 40) for i in range(600)]
+    texts = [t + (" snarfa snarfo snarfu snarfe" if i % 8 == 0 else " grumble" if i % 8 == 4 else " snarfi" if i % 8 == 1 else "")
+             for i, t in enumerate(texts)]
+    model = toxicity.train(texts[:400], [int(i % 4 == 0) for i in range(400)])
+    assert ((model.score(pa.array(texts[400:])) >= 0.7) == [i % 4 == 0 for i in range(400, 600)]).all()
+    counts = np.expm1(model.features(pa.array(["\u201cgrumble\u201d", "\u00ab grumble \u00bb", "\u00a1grumble!", "grumblx"])))
+    assert counts[:, :4].round().tolist() == [[0, 1, 0, 0], [0, 1, 0, 0], [1, 0, 0, 0], [0, 0, 1, 0]]
+
+
+def test_toxic_documents_are_found_in_every_language(spark):
+    tables_dir = f"{data_root()}/sf0.1"
+    found = (toxicity.document_toxicity(spark, tables_dir).where("held_out")
+             .join(spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic"), "doc_id")
+             .join(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "lang"), "doc_id")
+             .groupBy("toxic", "lang").agg({"predicted": "avg"}).collect())
+    rates = {(r[0], r[1]): r[2] for r in found}
+    for lang in ("en", "de", "fr", "es"):
+        assert rates[1, lang] >= 0.85 and rates[0, lang] <= 0.01
+
+
 def test_language_model_keeps_its_width_for_any_number_of_texts():
     # Made-up languages: each has its own letter before every word's number.
     texts = [_text(i, 40).replace("w", "aeiou"[i % 4]) for i in range(257)]
