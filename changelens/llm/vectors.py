@@ -122,17 +122,27 @@ def nearest(vectors: DataFrame, queries: Column, near: int = 20, sample_rows: in
     total = rows.count()
     router = learn_router(x, min(MOST_PARTITIONS, total // ROWS_PER_PARTITION + 1, len(x) // 20 + 1), near)
 
-    @F.pandas_udf("array<int>")
-    def partitions(embedding: pd.Series, asks: pd.Series) -> pd.Series:
-        order = router.partitions(np.stack(embedding.to_list()), router.probes)
-        return pd.Series([line if ask else line[:1] for line, ask in zip(order, asks)])
-
-    placed = stored(rows.where(F.size("embedding") == size)
-                    .withColumn("parts", partitions("embedding", "asks")), "vectors")
-    sizes = {r["part"]: (r["rows"], r["asked"]) for r in placed.select(
-        F.explode("parts").alias("part"), (F.col("parts")[0] == F.col("part")).alias("own"), "asks")
-        .groupBy("part").agg(F.count_if("own").alias("rows"), F.count_if("asks").alias("asked")).collect()}
+    @F.pandas_udf("int")
+    def home(embedding: pd.Series) -> pd.Series:
+        return pd.Series(router.partitions(np.stack(embedding.to_list()), 1)[:, 0])
+
+    placed = stored(rows.where(F.size("embedding") == size).withColumn("part", home("embedding")), "vectors")
     count = router.weights.shape[1]
+    held = np.zeros(count, np.int64)
+    for r in placed.groupBy("part").count().collect():
+        held[r["part"]] = r["count"]
+
+    @F.pandas_udf("array<int>")
+    def probed(embedding: pd.Series) -> pd.Series:
+        order = router.partitions(np.stack(embedding.to_list()), count)
+        # Further partitions are looked into while those so far hold too few others.
+        short = (np.cumsum(held[order], axis=1) <= near).sum(axis=1) + 1
+        return pd.Series([line[:max(router.probes, n)] for line, n in zip(order, short)])
+
+    asking = stored(placed.where("asks").withColumn("part", F.explode(probed("embedding"))), "queries")
+    sizes = {p: (int(n), 0) for p, n in enumerate(held)}
+    for r in asking.groupBy("part").count().collect():
+        sizes[r["part"]] = sizes[r["part"]][0], r["count"]
     c_blocks = F.array(*[F.lit(-(-sizes.get(p, (1, 1))[0] // CANDIDATES) or 1) for p in range(count)])
     q_blocks = F.array(*[F.lit(-(-sizes.get(p, (1, 1))[1] // QUERIES) or 1) for p in range(count)])
 
@@ -141,8 +151,8 @@ def nearest(vectors: DataFrame, queries: Column, near: int = 20, sample_rows: in
                 .withColumn(names[1], F.explode(F.sequence(F.lit(0), F.get(others, "part") - 1)))
                 .select("part", "c", "q", "vec_id", "embedding"))
 
-    stored_rows = spread(placed.withColumn("part", F.col("parts")[0]), c_blocks, q_blocks, ("c", "q"))
-    asked = spread(placed.where("asks").withColumn("part", F.explode("parts")), q_blocks, c_blocks, ("q", "c"))
+    stored_rows = spread(placed, c_blocks, q_blocks, ("c", "q"))
+    asked = spread(asking, q_blocks, c_blocks, ("q", "c"))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         out = {"query_id": [], "vec_id": [], "score": []}

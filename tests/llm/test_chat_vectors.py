@@ -42,3 +42,19 @@ def test_neighbours_against_brute_force(spark):
     want = {(q, v) for q in range(0, 900, 20) for v in np.lexsort((np.arange(900), -scores[q].round(9)))[:5]}
     assert len({(r.query_id, r.vec_id) for r in got} & want) >= 0.9 * len(want)
     assert {r.query_id for r in got} == set(range(0, 900, 20))
+
+
+def test_recall_and_whole_results_with_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "ROWS_PER_PARTITION", 100)
+    rng = np.random.default_rng(5)
+    # Clusters of very different size: some partitions hold fewer rows than are asked for.
+    centre = rng.normal(size=(40, 16)) * 4
+    x = centre[np.minimum(rng.geometric(0.12, 4000) - 1, 39)] + rng.normal(size=(4000, 16))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in vectors.nearest(df, F.col("vec_id") % 20 == 0, near=150, sample_rows=1000).collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    assert set(got) == set(range(0, 4000, 20)) and all(len(set(v)) == len(v) == 150 for v in got.values())
+    assert np.mean([len(set(v) & set(np.argsort(-scores[q])[:150].tolist())) / 150 for q, v in got.items()]) >= 0.9
