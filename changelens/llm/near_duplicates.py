@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.llm.components import connected
+from changelens.llm.listed_pairs import listed_pairs, short_sketches
 from changelens.llm.sketches import least_difference, parity_sketches
 from changelens.llm.storage import stored
 from changelens.llm.text import blocks, mix, shingles
@@ -137,11 +138,11 @@ def text_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 
 
 def describe(texts: DataFrame, rarity: Rarity, least: float) -> DataFrame:
-    """node, size, bands, rare and sketch of every text; a text without words has no bands.
+    """node, size, weight, bands, rare and sketches of every text; one without words has no bands.
 
-    ``size`` counts the text's runs. ``rare`` are its rarest runs, so many that the others make
+    ``size`` counts the text's runs, ``weight`` sums their weights. ``rare`` are its rarest runs, so many that the others make
     up less than ``least`` of it: two texts of that similarity, weighted or not, share one of
-    them. The sketch covers the runs of full weight.
+    them. ``sketch`` and ``short`` cover the runs of full weight, ``common`` the others.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,52 +159,43 @@ def describe(texts: DataFrame, rarity: Rarity, least: float) -> DataFrame:
                         bands[i] = line
                 size = np.bincount(row, count, block.num_rows).astype(np.int64)
                 odd = (count % 2 == 1) & (weight > 1 - 1e-9)
-                sketch = parity_sketches(row[odd], runs[odd], size)
+                sketch, short = parity_sketches(row[odd], runs[odd], size), short_sketches(row[odd], runs[odd], block.num_rows)
+                light = (count % 2 == 1) & (weight <= 1 - 1e-9)
+                common = parity_sketches(row[light], runs[light], np.bincount(row[light], minlength=block.num_rows))
+                heavy = np.bincount(row, count * weight, block.num_rows)
                 order = np.lexsort((runs, rarity.share(runs), row))
                 row, runs, count = row[order], runs[order], count[order]
                 before = np.cumsum(count) - count - (np.cumsum(size) - size)[row]
                 kept = before <= (1 - least) * size[row] + 1e-6
                 ends = np.cumsum(np.append(0, np.bincount(row[kept], minlength=block.num_rows)))
                 yield pa.record_batch([
-                    block.column("node"), pa.array(size), pa.array(bands, pa.list_(pa.int64())),
+                    block.column("node"), pa.array(size), pa.array(heavy), pa.array(bands, pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(runs[kept].astype(np.int64))),
-                    pa.array(sketch, pa.binary())], ["node", "size", "bands", "rare", "sketch"])
+                    pa.array(sketch, pa.binary()), pa.array(common, pa.binary()), short],
+                    ["node", "size", "weight", "bands", "rare", "sketch", "common", "short"])
 
     return texts.select("node", "text").mapInArrow(
-        run, "node binary, size long, bands array<long>, rare array<long>, sketch binary")
-
-
-def possible_pairs(rare: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs (a, b) of texts of different classes that share one of their rarest runs.
-
-    The texts of a run's largest class need not ask each other.
-    """
-    members = rare.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = (members.groupBy("run").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.mode("root").alias("largest"))
-             .where("x <> y").select("run", "largest"))
-    members = stored(members.join(split, "run"), "rarest")
-    others = members.select("run", F.struct("node", "root", (F.col("root") == F.col("largest")).alias("large")).alias("other"))
-    return (members.where("root <> largest").join(others, "run")
-            .where("root <> other.root AND (other.large OR node < other.node)")
-            .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct())
+        run, "node long, size long, weight double, bands array<long>, rare array<long>, sketch binary, common binary, short binary")
 
 
 def alike_enough(pairs: DataFrame, described: DataFrame, least: float) -> DataFrame:
     """The ``pairs`` without those whose sketches rule out a similarity of ``least``.
 
-    Runs that only one of two texts has make up at most (1 - least) / (1 + least) of both. This
-    holds for weighted sets too, whose weights never exceed their counts.
+    Runs that only one of two texts has make up at most (1 - least) / (1 + least) of both, by
+    their number or by their weight. Runs of full weight count as one in both.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            apart = np.array([least_difference(x, y) for x, y in zip(
-                batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())], np.int64)
-            total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array(apart <= (1 - least) / (1 + least) * total + 1e-6))
-
-    a, b = (described.select(F.col("node").alias(s), F.col("size").alias(f"size_{s}"), F.col("sketch").alias(f"sketch_{s}"))
+            apart, common = (np.array([least_difference(x, y) for x, y in zip(
+                batch.column(f"{c}_a").to_pylist(), batch.column(f"{c}_b").to_pylist())], np.int64) for c in ("sketch", "common"))
+            size, weight = (batch.column(f"{c}_a").to_numpy() + batch.column(f"{c}_b").to_numpy() for c in ("size", "weight"))
+            most = (1 - least) / (1 + least)
+            kept = (apart + common <= most * size + 1e-6) | (apart <= most * weight + 1e-6)
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
+
+    a, b = (described.select(F.col("node").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("size", "weight", "sketch", "common")])
             for s in "ab")
-    return pairs.join(b, "b").join(a, "a").mapInArrow(run, "a binary, b binary")
+    return pairs.join(b, "b").join(a, "a").mapInArrow(run, "a long, b long")
 
 
 def similarity(left: pa.Array, right: pa.Array, rarity: Rarity) -> np.ndarray:
@@ -240,7 +232,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, rarity: Rarity, least: float)
     pairs = stored(pairs, "pairs")
     texts = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
     a, b = (texts.select(F.col("node").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a binary, b binary")
+    return pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
 def _joined(links: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -261,9 +253,11 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     remain with ``LEADERS`` others from different classes. Then all pairs of texts from
     different classes that may be similar by their rarest runs are compared.
     """
-    rows = stored(docs.select(F.col("doc_id").cast("long"), text_key().alias("node")), "rows")
-    nodes = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    texts = stored(docs.select(text_key().alias("node"), "text").dropDuplicates(["node"]), "texts")
+    rows = stored(docs.select(F.col("doc_id").cast("long"), text_key().alias("key")), "rows")
+    # Numbers stand for the texts from here on: they take less room than keys.
+    texts = stored(docs.select(text_key().alias("key"), "text").dropDuplicates(["key"])
+                   .withColumn("node", F.monotonically_increasing_id()), "texts")
+    nodes = rows.groupBy("key").agg(F.min("doc_id").alias("first_id")).join(texts.select("key", "node"), "key")
     rarity = corpus_rarity(texts)
     described = stored(describe(texts, rarity, least), "described")
     keyed = described.select("node", F.explode("bands").alias("key"))
@@ -294,15 +288,17 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         roots = _joined(links, roots)
     if roots is None:
         roots = texts.select("node", F.col("node").alias("root")).limit(0)
-    rare = described.select("node", F.explode("rare").alias("run"))
-    shared = rare.groupBy("run").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("run")
-    pairs = alike_enough(possible_pairs(stored(rare.join(shared, "run"), "rarest"), roots), described, least)
-    roots = _joined(stored(_verified(pairs, texts, rarity, least), "links"), roots)
+    rare = (described.select("node", "rare").join(roots, "node", "left")
+            .select("node", F.coalesce("root", "node").alias("root"), F.explode("rare").alias("key")))
+    split = rare.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("key")
+    pairs = listed_pairs(stored(rare.join(split, "key"), "rarest"), described, least)
+    links = _verified(alike_enough(stored(pairs, "pairs"), described, least), texts, rarity, least)
+    roots = _joined(stored(links, "links"), roots)
     classes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     chosen = classes.groupBy("root").agg(F.min("first_id").alias("class_id"),
-                                         F.min_by("node", F.struct("first_id", "node")).alias("keeper"))
-    return (rows.join(classes.join(chosen, "root").select("node", "class_id", "keeper"), "node")
-            .select("doc_id", "class_id", "node", "keeper"))
+                                         F.min_by("key", F.struct("first_id", "key")).alias("keeper"))
+    return (rows.join(classes.join(chosen, "root").select("key", "class_id", "keeper"), "key")
+            .select("doc_id", "class_id", F.col("key").alias("node"), "keeper"))
 
 
 def without_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
