@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.llm.components import connected
+from changelens.llm.listed_pairs import listed_pairs, short_sketches
 from changelens.llm.sketches import least_difference, parity_sketches
 from changelens.llm.storage import stored
 from changelens.llm.text import blocks, mix, range_hashes, text_bytes
@@ -92,7 +93,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def describe(docs: DataFrame, common: np.ndarray, least_percent: int) -> DataFrame:
-    """doc_id, n (shingles), node (the same for equal sets), sketch and rare for each row.
+    """doc_id, n (shingles), node (the same for equal sets), two sketches and rare for each row.
 
     ``rare`` holds the rarest shingles: without them too few are left to be similar.
     """
@@ -118,11 +119,11 @@ def describe(docs: DataFrame, common: np.ndarray, least_percent: int) -> DataFra
                 keys = np.stack(names, axis=1)
                 yield pa.record_batch([
                     block.column("doc_id"), pa.array(n, pa.int64()), pa.array([k.tobytes() for k in keys], pa.binary()),
-                    pa.array(parity_sketches(row, hashes, n), pa.binary()),
+                    pa.array(parity_sketches(row, hashes, n), pa.binary()), short_sketches(row, hashes, block.num_rows),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare.view(np.int64)))],
-                    ["doc_id", "n", "node", "sketch", "rare"])
+                    ["doc_id", "n", "node", "sketch", "short", "rare"])
 
-    return docs.mapInArrow(run, "doc_id long, n long, node binary, sketch binary, rare array<long>")
+    return docs.mapInArrow(run, "doc_id long, n long, node binary, sketch binary, short binary, rare array<long>")
 
 
 def divide_skip(query: np.ndarray, first: np.ndarray, hashes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -203,12 +204,12 @@ def similar_components(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> D
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     rows = stored(describe(docs, common_shingles(docs), least_percent), "sets")
     nodes = stored(rows.where("n > 0").groupBy("node").agg(
-        F.min("doc_id").alias("id"), *[F.any_value(c).alias(c) for c in ("n", "sketch", "rare")]), "nodes")
+        F.min("doc_id").alias("id"), *[F.any_value(c).alias(c) for c in ("n", "sketch", "short", "rare")]), "nodes")
     lists = nodes.select(F.explode("rare").alias("shingle"), "id", "n")
     shared = (lists.groupBy("shingle").agg(F.min("id").alias("x"), F.max("id").alias("y"), F.count(F.lit(1)).alias("length"))
               .where("x <> y").select("shingle", "length"))
     lists = stored(lists.join(shared, "shingle"), "lists")
-    firsts, nodes = nodes.select("node", "id"), nodes.select("id", "n", "sketch")
+    firsts, nodes = nodes.select("node", "id"), nodes.select("id", "n", "sketch", "short")
     fits = f"100 * least(n, other.n) >= {least_percent} * greatest(n, other.n)"
     links = nodes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
 
@@ -227,13 +228,9 @@ def similar_components(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> D
         links = stored(links.union(_linked(nearest, docs, least_percent)), "links")
         roots = stored(connected(links), "roots")
     members = placed(lists, roots)
-    # The members of a list's largest component needn't ask each other.
-    split = (members.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.mode("root").alias("largest"))
-             .where("x <> y").select("shingle", "largest"))
-    members = stored(members.join(split, "shingle"), "lists")
-    others = members.select("shingle", F.struct("id", "n", "root", (F.col("root") == F.col("largest")).alias("large")).alias("other"))
-    pairs = (members.where("root <> largest").join(others, "shingle").where("root <> other.root AND (other.large OR id < other.id)")
-             .where(fits).select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct())
+    sets = nodes.select(F.col("id").alias("node"), F.col("n").alias("size"), F.col("n").cast("double").alias("weight"), "short")
+    pairs = stored(listed_pairs(members.select(F.col("shingle").alias("key"), F.col("id").alias("node"), "root"),
+                                sets, least_percent / 100), "pairs")
     roots = connected(links.union(_linked(_possible(pairs, nodes, least_percent), docs, least_percent)))
     rows = rows.select("doc_id", F.col("n").alias("n_shingles"), "node")
     return (rows.where("n_shingles > 0").join(placed(firsts, roots), "node").select("doc_id", "n_shingles", F.col("root").alias("component_id"))
