@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelens.llm.storage import stored
@@ -19,6 +19,7 @@ from changelens.llm.storage import stored
 SHORT_BITS = 512
 CELL = 4096
 PAIRS = 1 << 17
+SPARE = 0.05
 
 
 def short_sketches(row: np.ndarray, hashes: np.ndarray, sets: int) -> pa.Array:
@@ -48,19 +49,42 @@ def _compare(members: pa.RecordBatch, least: float) -> Iterator[pa.RecordBatch]:
         a, b = a[ok], b[ok]
         fits = [np.minimum(x[a], x[b]) >= least * np.maximum(x[a], x[b]) - 1e-6 for x in (size, weight)]
         a, b = a[fits[0] | fits[1]], b[fits[0] | fits[1]]
-        apart = np.bitwise_count(short[a] ^ short[b]).sum(axis=1, dtype=np.int64)
-        ok = apart <= (1 - least) / (1 + least) * (size[a] + size[b]) + 1e-6
+        odd, most = np.bitwise_count(short[a] ^ short[b]), (1 - least) / (1 + least)
+        ok = ((odd.sum(axis=1, dtype=np.int64) <= most * (size[a] + size[b]) + 1e-6)
+              | (odd[:, :SHORT_BITS // 64].sum(axis=1, dtype=np.int64) <= most * (weight[a] + weight[b]) + 1e-6))
         x, y = node[a[ok]], node[b[ok]]
         pairs = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y)], axis=1), axis=0)
         yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
+def shared_lists(lists: DataFrame, key: str, by: str) -> DataFrame:
+    """The rows of ``lists`` whose ``key`` occurs with several values of ``by``, with its number of rows."""
+    same = Window.partitionBy(key)
+    return (lists.select("*", F.min(by).over(same).alias("x"), F.max(by).over(same).alias("y"),
+                         F.count(F.lit(1)).over(same).alias("length")).where("x <> y").drop("x", "y"))
+
+
+def needed_lists(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``lists`` (key, node, root, count) in which similar nodes of different classes
+    still meet, without the longest lists of each node.
+
+    Each node must be listed by SPARE more of its rarest elements than it takes to meet a similar
+    one. Similar nodes then share elements that make up SPARE of each, so each can leave its longest
+    lists, as long as their elements make up less. A text that shares only a passage with
+    others leaves all. ``sets`` holds node and weight; an element weighs its count at most.
+    """
+    met = stored(shared_lists(lists, "key", "root"), "lists")
+    longest = Window.partitionBy("node").orderBy(F.desc("length"), "key").rowsBetween(Window.unboundedPreceding, 0)
+    return (met.join(sets.select("node", "weight"), "node").withColumn("from_here", F.sum("count").over(longest))
+            .where(F.col("from_here") >= SPARE * F.col("weight") - 1e-6).select("key", "node", "root"))
+
+
 def listed_pairs(lists: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Distinct pairs (a < b) of nodes of different classes that share a key and may have a
     similarity of ``least``.
 
-    ``lists`` holds key, node and root (the node's class), ``sets`` node, size, weight and short
-    (its sketch). Nodes fit if their sizes or their weights do. The nodes of a list's largest
+    ``lists`` holds key, node and root (the node's class), ``sets`` node, size, weight and short:
+    a sketch of its elements of full weight, and one of the others if there may be any. Nodes fit if their sizes or their weights do. The nodes of a list's largest
     class don't ask each other. A list of over CELL nodes is compared in cells: a part of those
     that ask with a part of all.
     """

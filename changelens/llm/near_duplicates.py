@@ -15,11 +15,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.llm.components import connected
-from changelens.llm.listed_pairs import listed_pairs, short_sketches
+from changelens.llm.listed_pairs import SPARE, listed_pairs, needed_lists, short_sketches
 from changelens.llm.sketches import least_difference, parity_sketches
 from changelens.llm.storage import stored
 from changelens.llm.text import blocks, mix, shingles
@@ -140,9 +141,10 @@ def text_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 def describe(texts: DataFrame, rarity: Rarity, least: float) -> DataFrame:
     """node, size, weight, bands, rare and sketches of every text; one without words has no bands.
 
-    ``size`` counts the text's runs, ``weight`` sums their weights. ``rare`` are its rarest runs, so many that the others make
-    up less than ``least`` of it: two texts of that similarity, weighted or not, share one of
-    them. ``sketch`` and ``short`` cover the runs of full weight, ``common`` the others.
+    ``size`` counts the text's runs, ``weight`` sums their weights. ``rare`` are its rarest runs with their
+    counts, so many that the others make up less than ``least`` of it, and SPARE more: two texts of
+    that similarity, weighted or not, share SPARE of their runs there. ``sketch`` covers the runs of full weight,
+    ``common`` the others, ``short`` both in turn.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,23 +161,25 @@ def describe(texts: DataFrame, rarity: Rarity, least: float) -> DataFrame:
                         bands[i] = line
                 size = np.bincount(row, count, block.num_rows).astype(np.int64)
                 odd = (count % 2 == 1) & (weight > 1 - 1e-9)
-                sketch, short = parity_sketches(row[odd], runs[odd], size), short_sketches(row[odd], runs[odd], block.num_rows)
+                sketch = parity_sketches(row[odd], runs[odd], size)
                 light = (count % 2 == 1) & (weight <= 1 - 1e-9)
                 common = parity_sketches(row[light], runs[light], np.bincount(row[light], minlength=block.num_rows))
+                short = pc.binary_join_element_wise(*[short_sketches(row[x], runs[x], block.num_rows) for x in (odd, light)], b"")
                 heavy = np.bincount(row, count * weight, block.num_rows)
                 order = np.lexsort((runs, rarity.share(runs), row))
                 row, runs, count = row[order], runs[order], count[order]
                 before = np.cumsum(count) - count - (np.cumsum(size) - size)[row]
-                kept = before <= (1 - least) * size[row] + 1e-6
+                kept = before <= (1 - least + SPARE) * size[row] + 1e-6
                 ends = np.cumsum(np.append(0, np.bincount(row[kept], minlength=block.num_rows)))
                 yield pa.record_batch([
                     block.column("node"), pa.array(size), pa.array(heavy), pa.array(bands, pa.list_(pa.int64())),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(runs[kept].astype(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                        [pa.array(runs[kept].astype(np.int64)), pa.array(count[kept].astype(np.int32))], ["key", "count"])),
                     pa.array(sketch, pa.binary()), pa.array(common, pa.binary()), short],
                     ["node", "size", "weight", "bands", "rare", "sketch", "common", "short"])
 
     return texts.select("node", "text").mapInArrow(
-        run, "node long, size long, weight double, bands array<long>, rare array<long>, sketch binary, common binary, short binary")
+        run, "node long, size long, weight double, bands array<long>, rare array<struct<key: long, count: int>>, sketch binary, common binary, short binary")
 
 
 def alike_enough(pairs: DataFrame, described: DataFrame, least: float) -> DataFrame:
@@ -289,9 +293,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     if roots is None:
         roots = texts.select("node", F.col("node").alias("root")).limit(0)
     rare = (described.select("node", "rare").join(roots, "node", "left")
-            .select("node", F.coalesce("root", "node").alias("root"), F.explode("rare").alias("key")))
-    split = rare.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("key")
-    pairs = listed_pairs(stored(rare.join(split, "key"), "rarest"), described, least)
+            .select("node", F.coalesce("root", "node").alias("root"), F.inline("rare")))
+    pairs = listed_pairs(stored(needed_lists(rare, described), "rarest"), described, least)
     links = _verified(alike_enough(stored(pairs, "pairs"), described, least), texts, rarity, least)
     roots = _joined(stored(links, "links"), roots)
     classes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

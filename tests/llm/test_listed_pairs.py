@@ -33,3 +33,34 @@ def test_lists_give_the_pairs_that_sketches_allow(spark, monkeypatch, cell):
     similar = {(a, b) for a in range(60) for b in range(a + 1, 60) if root[a] != root[b]
                and len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b]))}
     assert similar and similar <= want and len(want) < 60 * 59 / 4
+
+
+def test_texts_that_share_a_passage_leave_its_lists(spark):
+    """Made-up sets of 300 elements: most share only a passage of 40, some are similar."""
+    rng = np.random.default_rng(8)
+    passage = rng.integers(0, 1 << 62, 40)
+    sets = [np.unique(np.append(passage, rng.integers(0, 1 << 62, 260))) for _ in range(60)]
+    for i in range(0, 10, 2):  # the next set with up to 32 other elements
+        sets[i + 1] = np.unique(np.append(rng.permutation(sets[i])[:299 - 8 * (i // 2)], rng.integers(0, 1 << 62, 1 + 8 * (i // 2))))
+    similar = {(a, b) for a in range(60) for b in range(a + 1, 60)
+               if len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b]))}
+    listed = [(int(k), i, i, 1) for i, s in enumerate(sets) for k in s[:int((0.2 + lp.SPARE) * len(s)) + 1]]
+    about = spark.createDataFrame([(i, float(len(s))) for i, s in enumerate(sets)], "node long, weight double")
+    rows = lp.needed_lists(spark.createDataFrame(listed, "key long, node long, root long, count int"), about).collect()
+    lists: dict = {}
+    for key, node, _ in rows:
+        lists.setdefault(key, []).append(node)
+    met = {(a, b) for nodes in lists.values() for a in nodes for b in nodes if a < b}
+    assert len(similar) == 5 and similar <= met and len(met) < 10
+
+
+def test_common_elements_have_a_sketch_of_their_own(spark):
+    """Made-up sets of 15 elements of full weight and 185 that weigh 0.1."""
+    rng = np.random.default_rng(9)
+    heavy, light = (rng.integers(0, 1 << 62, (12, n)).astype(np.uint64) for n in (15, 185))
+    heavy[1], light[3] = heavy[0], light[2]
+    short = zip(*(lp.short_sketches(np.repeat(np.arange(12), x.shape[1]), x.ravel(), 12).to_pylist() for x in (heavy, light)))
+    about = spark.createDataFrame([(i, 200, 33.5, bytearray(a + b)) for i, (a, b) in enumerate(short)],
+                                  "node long, size long, weight double, short binary")
+    lists = spark.createDataFrame([(1, i, i) for i in range(12)], "key long, node long, root long")
+    assert sorted(tuple(r) for r in lp.listed_pairs(lists, about, 0.8).collect()) == [(0, 1), (2, 3)]
