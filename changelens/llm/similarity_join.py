@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.llm.components import connected
-from changelens.llm.listed_pairs import listed_pairs, short_sketches
+from changelens.llm.listed_pairs import SPARE, listed_pairs, needed_lists, shared_lists, short_sketches
 from changelens.llm.sketches import least_difference, parity_sketches
 from changelens.llm.storage import stored
 from changelens.llm.text import blocks, mix, range_hashes, text_bytes
@@ -95,7 +95,8 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 def describe(docs: DataFrame, common: np.ndarray, least_percent: int) -> DataFrame:
     """doc_id, n (shingles), node (the same for equal sets), two sketches and rare for each row.
 
-    ``rare`` holds the rarest shingles: without them too few are left to be similar.
+    ``rare`` holds the rarest shingles: without them too few are left to be similar. It has SPARE
+    more of them than that takes.
     """
     order = np.argsort(common)
     known = common[order]
@@ -110,7 +111,7 @@ def describe(docs: DataFrame, common: np.ndarray, least_percent: int) -> DataFra
                     at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                     rank = np.where(known[at] == hashes, 1 + order[at], 0)
                 by_rank = np.lexsort((rank, row))
-                kept = np.arange(len(hashes)) - first[row] <= n[row] - (-(-least_percent * n[row] // 100))
+                kept = np.arange(len(hashes)) - first[row] <= (1 - least_percent / 100 + SPARE) * n[row] + 1e-6
                 rare = hashes[by_rank][kept]
                 ends = np.cumsum(np.append(0, np.bincount(row[kept], minlength=block.num_rows)))
                 names = [np.zeros(block.num_rows, np.uint64) for _ in range(2)]
@@ -205,10 +206,7 @@ def similar_components(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> D
     rows = stored(describe(docs, common_shingles(docs), least_percent), "sets")
     nodes = stored(rows.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("id"), *[F.any_value(c).alias(c) for c in ("n", "sketch", "short", "rare")]), "nodes")
-    lists = nodes.select(F.explode("rare").alias("shingle"), "id", "n")
-    shared = (lists.groupBy("shingle").agg(F.min("id").alias("x"), F.max("id").alias("y"), F.count(F.lit(1)).alias("length"))
-              .where("x <> y").select("shingle", "length"))
-    lists = stored(lists.join(shared, "shingle"), "lists")
+    lists = stored(shared_lists(nodes.select(F.explode("rare").alias("shingle"), "id", "n"), "shingle", "id"), "lists")
     firsts, nodes = nodes.select("node", "id"), nodes.select("id", "n", "sketch", "short")
     fits = f"100 * least(n, other.n) >= {least_percent} * greatest(n, other.n)"
     links = nodes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
@@ -227,10 +225,9 @@ def similar_components(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> D
         nearest = _possible(pairs, nodes, least_percent).groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))
         links = stored(links.union(_linked(nearest, docs, least_percent)), "links")
         roots = stored(connected(links), "roots")
-    members = placed(lists, roots)
+    members = placed(lists, roots).select(F.col("shingle").alias("key"), F.col("id").alias("node"), "root", F.lit(1).alias("count"))
     sets = nodes.select(F.col("id").alias("node"), F.col("n").alias("size"), F.col("n").cast("double").alias("weight"), "short")
-    pairs = stored(listed_pairs(members.select(F.col("shingle").alias("key"), F.col("id").alias("node"), "root"),
-                                sets, least_percent / 100), "pairs")
+    pairs = stored(listed_pairs(stored(needed_lists(members, sets), "needed"), sets, least_percent / 100), "pairs")
     roots = connected(links.union(_linked(_possible(pairs, nodes, least_percent), docs, least_percent)))
     rows = rows.select("doc_id", F.col("n").alias("n_shingles"), "node")
     return (rows.where("n_shingles > 0").join(placed(firsts, roots), "node").select("doc_id", "n_shingles", F.col("root").alias("component_id"))
