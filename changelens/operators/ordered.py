@@ -59,29 +59,18 @@ def neighbour(df: DataFrame, group: Sequence[str], order_col: str, carry: Sequen
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
     pfx = prefix if prefix is not None else f"{direction}_"
-    g = list(group)
-    cols = list(carry)
-    order = [order_col, *tie_cols]
-    with_chunk = df.withColumn("_chunk", _chunk(order_col, width))
-    w = Window.partitionBy(*g, "_chunk").orderBy(*order)
-    shift = F.lag if direction == "prev" else F.lead
-    local = with_chunk
-    for c in cols:
-        local = local.withColumn(f"_n_{c}", shift(c).over(w))
-    local = local.withColumn("_n_order", shift(order_col).over(w))
-    # The chunk's edge row that the neighbouring chunk needs: last row for "prev" lookups,
-    # first row for "next" lookups.
-    edge = F.max_by if direction == "prev" else F.min_by
-    summary = with_chunk.groupBy(*g, "_chunk").agg(
-        edge(F.struct(*[F.col(c) for c in cols]), F.struct(*order)).alias("_edge"))
-    wc = Window.partitionBy(*g).orderBy("_chunk")
-    summary = summary.withColumn("_nb", shift("_edge").over(wc)).drop("_edge")
-    out = local.join(summary, on=[*g, "_chunk"], how="left")
-    first_in_chunk = F.col("_n_order").isNull()
-    for c in cols:
-        out = out.withColumn(pfx + c, F.when(first_in_chunk, F.col("_nb")[c])
-                             .otherwise(F.col(f"_n_{c}")))
-    return out.drop("_chunk", "_nb", "_n_order", *[f"_n_{c}" for c in cols])
+    g, order = list(group), [order_col, *tie_cols]
+    shift, back = (F.lag, F.lead) if direction == "prev" else (F.lead, F.lag)
+    carried = F.struct(*[F.col(c) for c in carry])
+    in_chunk = Window.partitionBy(*g, "_chunk").orderBy(*order)
+    local = df.withColumn("_chunk", _chunk(order_col, width)).select(
+        "*", shift(carried).over(in_chunk).alias("_near"), back(F.lit(True)).over(in_chunk).alias("_inner"))
+    # Only the rows at the borders of chunks are moved again to meet each other.
+    borders = local.where("_near IS NULL OR _inner IS NULL").withColumn(
+        "_far", shift(carried).over(Window.partitionBy(*g).orderBy(*order)))
+    out = local.where("_near IS NOT NULL").unionByName(
+        borders.where("_near IS NULL").withColumn("_near", F.col("_far")).drop("_far"))
+    return out.select(*[F.col(c) for c in df.columns], *[F.col("_near")[c].alias(pfx + c) for c in carry])
 
 
 def prefix_sum(df: DataFrame, group: Sequence[str], order_col: str, value_col: str,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.functions.ops import DELETE, INSERT, READ, TRUNCATE
-from changelens.functions.payload import after_fields, before_fields
+from changelens.functions.payload import after_fields, before_fields, field_hashes
 from changelens.functions.timefmt import ms_to_ts
 from changelens.operators.ordered import neighbour, prefix_extreme
 from changelens.plans.common import changes_of
@@ -27,16 +27,17 @@ def lost_changes(changes: DataFrame) -> DataFrame:
     Rows are ordered in chunks of time, so neither a hot row nor a hot table is gathered into
     one task.
     """
-    is_trunc = F.col("op") == TRUNCATE
+    is_trunc, op = F.col("op") == TRUNCATE, F.col("op")
     delivery = F.struct(F.unix_micros("log_ts").alias("log_us"), "log_offset", "log_partition")
-    once = (changes.where(F.col("msg_key").isNotNull() | is_trunc)
-            .groupBy("topic", "msg_key", F.sha2("value", 256).alias("digest"))
-            .agg(F.min_by(F.struct(*TABLE_KEY, "op", "ts_ms", "value"), delivery).alias("c"), F.min(delivery).alias("at"))
-            .select("c.*", "at.*", "topic", "digest", F.when(F.col("c.op") != TRUNCATE, F.col("msg_key")).alias("row_key")))
-    once = once.select(
-        *IDENTITY, "op", "ts_ms", "log_us", "log_offset", "log_partition", "topic", "digest",
-        is_trunc.alias("truncates"), F.when(is_trunc, F.col("ts_ms")).alias("truncated"),
-        after_fields("value").alias("after"), before_fields("value").alias("before"))
+    # The image after a delete and the one before an insert or a read are never compared.
+    read = changes.where(F.col("msg_key").isNotNull() | is_trunc).select(
+        "topic", "msg_key", F.unhex(F.sha2("value", 256)).alias("digest"), delivery.alias("at"),
+        F.struct(*TABLE_KEY, "op", "ts_ms",
+                 F.when(~op.isin(DELETE, TRUNCATE), field_hashes(after_fields("value"))).alias("after"),
+                 F.when(~op.isin(INSERT, READ, TRUNCATE), field_hashes(before_fields("value"))).alias("before")).alias("c"))
+    once = (read.groupBy("topic", "msg_key", "digest").agg(F.min_by("c", "at").alias("c"), F.min("at").alias("at"))
+            .select("c.*", "at.*", "topic", "digest", F.when(F.col("c.op") != TRUNCATE, F.col("msg_key")).alias("row_key"))
+            .select("*", is_trunc.alias("truncates"), F.when(is_trunc, F.col("ts_ms")).alias("truncated")))
     # Of equal times, changes come first: a truncation counts for later ones only.
     timed = prefix_extreme(once, TABLE_KEY, "ts_ms", "truncated", "wiped_ms", KEY_CHUNK_MS, tie_cols=["truncates"])
     pairs = neighbour(timed.where("NOT truncates").drop("truncates", "truncated"), IDENTITY, "ts_ms",

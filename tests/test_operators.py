@@ -51,6 +51,14 @@ def test_neighbour(spark, seed, width, direction):
         assert got[(g, o)] == want
 
 
+def test_neighbours_meet_without_a_join(spark, capsys):
+    """A join would move all rows again for every chunk, most of which hold one row of a group."""
+    df = spark.createDataFrame(_rows(4), "g string, o long, v long")
+    ordered.neighbour(df, ["g"], "o", ["v"], 13).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Join" not in plan
+
+
 @pytest.mark.parametrize("width", [1, 9, 1000])
 def test_prefix_sum(spark, width):
     rows = [("a", i, i % 5) for i in range(200)] + [("b", -3, 2), ("b", 40, 1)]
