@@ -23,7 +23,7 @@ from changelens.llm.components import connected
 from changelens.llm.listed_pairs import SPARE, listed_pairs, needed_lists, short_sketches
 from changelens.llm.sketches import least_difference, parity_sketches
 from changelens.llm.storage import stored
-from changelens.llm.text import blocks, mix, shingles
+from changelens.llm.text import blocks, mix, often_met, shingles
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -64,21 +64,8 @@ def corpus_rarity(texts: DataFrame) -> Rarity:
     of the runs that weigh less is missed. A second pass counts exactly the runs found.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, fresh, seen, rows = np.zeros(0, np.uint64), np.zeros(0), [], 0, 0
-
-        def merge() -> tuple[np.ndarray, np.ndarray]:
-            every, at = np.unique(np.concatenate([keys, *fresh]), return_inverse=True)
-            number = np.bincount(at, np.append(counts, np.ones(len(at) - len(keys))), len(every)) - SLACK * seen
-            return every[number > 0], number[number > 0]
-
-        for batch in batches:
-            for block in blocks(batch):
-                fresh.append(shingles(block.column("text"), WORDS)[1])
-                seen, rows = seen + block.num_rows, rows + block.num_rows
-                if sum(map(len, fresh)) > 1_000_000:
-                    keys, counts = merge()
-                    fresh, seen = [], 0
-        keys, counts = merge()
+        keys, counts, rows = often_met(((shingles(block.column("text"), WORDS)[1], block.num_rows)
+                                        for batch in batches for block in blocks(batch, max_bytes=1 << 20)), SLACK)
         if rows >= 1000:  # runs that a task met about once are no sign of a common one
             keys, counts = keys[counts >= 1], counts[counts >= 1]
         yield pa.record_batch([pa.array(keys.astype(np.int64)), pa.array(counts)], ["run", "docs"])

@@ -22,7 +22,7 @@ from changelens.llm.components import connected
 from changelens.llm.listed_pairs import SPARE, listed_pairs, needed_lists, shared_lists, short_sketches
 from changelens.llm.sketches import least_difference, parity_sketches
 from changelens.llm.storage import stored
-from changelens.llm.text import blocks, mix, range_hashes, text_bytes
+from changelens.llm.text import blocks, mix, often_met, range_hashes, text_bytes
 
 WORDS = 4
 LEAST_PERCENT = 85
@@ -68,21 +68,8 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     average. They only decide which shingles have lists, so a rough count loses no link.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, fresh, seen = np.zeros(0, np.uint64), np.zeros(0), [], 0
-
-        def merge() -> tuple[np.ndarray, np.ndarray]:
-            every, at = np.unique(np.concatenate([keys, *fresh]), return_inverse=True)
-            number = np.bincount(at, np.append(counts, np.ones(len(at) - len(keys))), len(every)) - SLACK * seen
-            return every[number > 0], number[number > 0]
-
-        for batch in batches:
-            for block in blocks(batch):
-                fresh.append(shingle_sets(block.column("text"))[1])
-                seen += block.num_rows
-                if sum(map(len, fresh)) > 1_000_000:
-                    keys, counts = merge()
-                    fresh, seen = [], 0
-        keys, counts = merge()
+        keys, counts, _ = often_met(((shingle_sets(block.column("text"))[1], block.num_rows)
+                                     for batch in batches for block in blocks(batch, max_bytes=1 << 20)), SLACK)
         often = counts >= 1
         yield pa.record_batch([pa.array(keys[often].view(np.int64)), pa.array(counts[often])], ["shingle", "docs"])
 
@@ -103,7 +90,7 @@ def describe(docs: DataFrame, common: np.ndarray, least_percent: int) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch):
+            for block in blocks(batch, max_bytes=1 << 20):
                 first, hashes = shingle_sets(block.column("text"))
                 n, row = np.diff(first), np.repeat(np.arange(block.num_rows), np.diff(first))
                 rank = np.zeros(len(hashes), np.int64)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
+TABLE_STEP = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -63,7 +64,7 @@ class _Powers:
     def __call__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.tables[0]) >= n:
             return self.tables
-        size, out = max(n, BLOCK_BYTES + 1), []
+        size, out = -(-n // TABLE_STEP) * TABLE_STEP, []
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             table = np.full(size, base, np.uint64)
             table[0] = 1
@@ -118,3 +119,37 @@ def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.nd
         raise ValueError("a block holds at most 65,535 texts")
     return ((key >> np.uint64(64 - bits)).astype(np.int64),
             (key << np.uint64(bits)) >> np.uint64(16), count)
+
+
+def often_met(hashes: Iterator[tuple[np.ndarray, int]], slack: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """(keys, counts, texts): the hashes that a stream of texts holds often, in rising order.
+
+    ``hashes`` yields the hashes of some texts, each once for a text, and the number of texts.
+    ``slack`` times the texts seen is taken off each count, and hashes without a rest are forgotten: at
+    most 1/slack times as many are held as a text has. New hashes are counted by themselves
+    and put into their places, so the held ones are never sorted again.
+    """
+    keys, counts, fresh, seen, texts = np.zeros(0, np.uint64), np.zeros(0), [], 0, 0
+
+    def merge() -> None:
+        nonlocal keys, counts
+        new, number = np.unique(np.concatenate([np.zeros(0, np.uint64), *fresh]), return_counts=True)
+        at = np.searchsorted(keys, new)
+        known = np.append(keys, np.uint64(0))[at] == new
+        known &= at < len(keys)
+        counts[at[known]] += number[known]
+        counts = np.insert(counts, at[~known], number[~known])
+        keys = np.insert(keys, at[~known], new[~known])
+        counts -= slack * seen
+        kept = counts > 0
+        keys = keys[kept]
+        counts = counts[kept]
+
+    for some, number in hashes:
+        fresh.append(some)
+        seen, texts = seen + number, texts + number
+        if sum(map(len, fresh)) > 250_000:
+            merge()
+            fresh, seen = [], 0
+    merge()
+    return keys, counts, texts
