@@ -10,7 +10,7 @@ alike share one of their rarest runs. Each candidate pair is verified on the who
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.llm.components import connected
-from changelens.llm.listed_pairs import SPARE, listed_pairs, needed_lists, short_sketches
+from changelens.llm.listed_pairs import SPARE, listed_links, needed_lists, short_sketches
 from changelens.llm.sketches import least_difference, parity_sketches
 from changelens.llm.storage import stored
 from changelens.llm.text import blocks, mix, often_met, shingles
@@ -212,6 +212,36 @@ def similarity(left: pa.Array, right: pa.Array, rarity: Rarity) -> np.ndarray:
     return np.maximum(*alike)
 
 
+def similar_texts(texts: pa.Array, rarity: Rarity, least: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function (a, b) that tells which of the texts at positions ``b`` have a ``similarity``
+    of ``least`` to the one at ``a``. All of them must have words."""
+    found, before = [], 0
+    for block in blocks(pa.record_batch([texts], ["text"]), max_bytes=1 << 20):
+        row, runs, count = shingles(block.column("text"), WORDS)
+        found.append((row + before, runs, count))
+        before += block.num_rows
+    row, runs, count = (np.concatenate(x) for x in zip(*found))
+    first = np.searchsorted(row, np.arange(len(texts) + 1))
+    distinct, code = np.unique(runs, return_inverse=True)
+    values = count.astype(float), count * rarity(distinct)[code]
+    totals = [np.bincount(row, x, len(texts)) for x in values]
+    own = np.zeros(len(distinct))
+
+    def similar(a: int, b: np.ndarray) -> np.ndarray:
+        mine, length = slice(first[a], first[a + 1]), first[b + 1] - first[b]
+        start = np.cumsum(length) - length
+        at = np.arange(length.sum()) + np.repeat(first[b] - start, length)
+        alike = np.zeros(len(b), bool)
+        for value, total in zip(values, totals):
+            own[code[mine]] = value[mine]
+            shared = np.add.reduceat(np.minimum(own[code[at]], value[at]), start)
+            alike |= shared / np.maximum(total[a] + total[b] - shared, 1e-12) >= least
+        own[code[mine]] = 0
+        return alike
+
+    return similar
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, rarity: Rarity, least: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,8 +271,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     one document to keep. Classes join what a chain of similar texts connects.
 
     Within a band each text is first compared with one leader, and where several classes
-    remain with ``LEADERS`` others from different classes. Then all pairs of texts from
-    different classes that may be similar by their rarest runs are compared.
+    remain with ``LEADERS`` others from different classes. Then all texts from different classes
+    that may be similar by their rarest runs are compared within tasks.
     """
     rows = stored(docs.select(F.col("doc_id").cast("long"), text_key().alias("key")), "rows")
     # Numbers stand for the texts from here on: they take less room than keys.
@@ -281,8 +311,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         roots = texts.select("node", F.col("node").alias("root")).limit(0)
     rare = (described.select("node", "rare").join(roots, "node", "left")
             .select("node", F.coalesce("root", "node").alias("root"), F.inline("rare")))
-    pairs = listed_pairs(stored(needed_lists(rare, described), "rarest"), described, least)
-    links = _verified(alike_enough(stored(pairs, "pairs"), described, least), texts, rarity, least)
+    links = listed_links(stored(needed_lists(rare, described), "rarest"), described, texts, least,
+                         lambda some: similar_texts(some, rarity, least))
     roots = _joined(stored(links, "links"), roots)
     classes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     chosen = classes.groupBy("root").agg(F.min("first_id").alias("class_id"),

@@ -18,12 +18,16 @@ _BASE = 0x9E3779B97F4A7C15
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def text_sizes(texts: pa.Array) -> np.ndarray:
+    """The bytes of each text; null texts have none."""
+    return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+
+
 def blocks(batch: pa.RecordBatch, column: str = "text",
            max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive row ranges of a batch whose texts hold about ``max_bytes``; a longer
     text stands alone, whole."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    ends, start = np.cumsum(text_sizes(batch.column(column)), dtype=np.int64), 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))

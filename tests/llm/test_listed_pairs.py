@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from changelens.llm import listed_pairs as lp
+from changelens.llm import near_duplicates as nd
 
 
 @pytest.mark.parametrize("cell", [7, 4096])
@@ -64,3 +66,37 @@ def test_common_elements_have_a_sketch_of_their_own(spark):
                                   "node long, size long, weight double, short binary")
     lists = spark.createDataFrame([(1, i, i) for i in range(12)], "key long, node long, root long")
     assert sorted(tuple(r) for r in lp.listed_pairs(lists, about, 0.8).collect()) == [(0, 1), (2, 3)]
+
+
+@pytest.mark.parametrize("cell", [7, 4096])
+def test_a_crowd_of_texts_that_are_not_quite_similar_makes_few_rows(spark, monkeypatch, cell):
+    """Made-up texts: a group that is just not similar enough, and some copies with small edits."""
+    monkeypatch.setattr(lp, "CELL", cell)
+    rng = np.random.default_rng(5)
+    base, texts = [f"w{i}" for i in range(200)], []
+    for i in range(60):
+        words = list(base)
+        for at in rng.choice(40, 1 if i % 6 == 0 else 4, replace=False):
+            words[5 * at] = f"edit{i}x{at}"
+        texts.append(" ".join(words))
+    about = nd.describe(spark.createDataFrame(list(enumerate(texts)), "node long, text string"), nd.Rarity(), 0.8)
+    lists = spark.createDataFrame([(k, i, i) for k in range(5) for i in range(60)], "key long, node long, root long")
+    column = pa.array(texts)
+    similar = nd.similar_texts(column, nd.Rarity(), 0.8)
+    everyone = np.arange(60)
+    want = list(everyone)
+    for a in range(60):
+        alike = similar(a, everyone)
+        assert alike.tolist() == (nd.similarity(pa.array([texts[a]] * 60), column, nd.Rarity()) >= 0.8).tolist()
+        joined = {want[b] for b in np.flatnonzero(alike)}
+        want = [min(joined) if r in joined else r for r in want]
+    links = lp.listed_links(lists, about, spark.createDataFrame(list(enumerate(texts)), "node long, text string"), 0.8,
+                            lambda some: nd.similar_texts(some, nd.Rarity(), 0.8)).collect()
+    got = list(everyone)
+    for a, b in links:
+        assert similar(a, np.array([b])).all()
+        joined = {got[a], got[b]}
+        got = [min(joined) if r in joined else r for r in got]
+    assert got == want and 1 < len(set(want)) < 60
+    possible = lp.listed_pairs(lists, about, 0.8).count()
+    assert len(links) < possible and (cell == 7 or len(links) == 60 - len(set(want)))
