@@ -10,7 +10,7 @@ the DivideSkip search: short lists are merged, long ones are probed for what is
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.llm.components import connected
-from changelens.llm.listed_pairs import SPARE, listed_pairs, needed_lists, shared_lists, short_sketches
+from changelens.llm.listed_pairs import SPARE, listed_links, needed_lists, shared_lists, short_sketches
 from changelens.llm.sketches import least_difference, parity_sketches
 from changelens.llm.storage import stored
 from changelens.llm.text import blocks, mix, often_met, range_hashes, text_bytes
@@ -153,6 +153,28 @@ def _possible(pairs: DataFrame, nodes: DataFrame, least_percent: int) -> DataFra
     return pairs.join(b, "b").join(a, "a").mapInArrow(run, "a long, b long, apart long")
 
 
+def similar_to(query: np.ndarray, first: np.ndarray, hashes: np.ndarray, least_percent: int) -> np.ndarray:
+    """Which of the sets ``hashes[first[i]:first[i + 1]]`` are similar enough to ``query``."""
+    found, shared = divide_skip(query, first, hashes, max(1, -(-least_percent * len(query) // 100)))
+    good = np.zeros(len(first) - 1, bool)
+    good[found] = 100 * shared >= least_percent * (len(query) + np.diff(first)[found] - shared)
+    return good
+
+
+def similar_texts(texts: pa.Array, least_percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function (a, b) that tells which of the texts at positions ``b`` are similar enough to the one at ``a``."""
+    sets: list[np.ndarray] = []
+    for block in blocks(pa.record_batch([texts], ["text"]), max_bytes=1 << 20):
+        first, hashes = shingle_sets(block.column("text"))
+        sets += np.split(hashes, first[1:-1])
+
+    def similar(a: int, b: np.ndarray) -> np.ndarray:
+        others = [sets[i] for i in b]
+        return similar_to(sets[a], np.cumsum([0, *map(len, others)]), np.concatenate(others), least_percent)
+
+    return similar
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
     """Pairs (a, b) of doc_ids whose whole texts are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,10 +186,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
                     rows = np.flatnonzero(a == own)
                     query = shingle_sets(block.column("text_a").slice(int(rows[0]), 1))[1]
                     mine = np.concatenate([hashes[first[i]:first[i + 1]] for i in rows])
-                    found, shared = divide_skip(query, np.append(0, np.cumsum(sizes[rows])), mine,
-                                                max(1, -(-least_percent * len(query) // 100)))
-                    either = len(query) + sizes[rows[found]] - shared
-                    good[rows[found]] = 100 * shared >= least_percent * either
+                    good[rows] = similar_to(query, np.append(0, np.cumsum(sizes[rows])), mine, least_percent)
                 yield block.select(["a", "b"]).filter(pa.array(good))
 
     pairs = stored(pairs.select("a", "b"), "pairs")
@@ -186,8 +205,8 @@ def similar_components(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> D
     without words have no shingles and no links.
 
     Documents with equal sets are one node. In long lists, documents are first compared with
-    leaders, which joins most large groups; then every pair that meets in a list and is still
-    apart is compared.
+    leaders, which joins most large groups; then all that meet in a list and are still apart are
+    compared within tasks.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     rows = stored(describe(docs, common_shingles(docs), least_percent), "sets")
@@ -214,8 +233,10 @@ def similar_components(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> D
         roots = stored(connected(links), "roots")
     members = placed(lists, roots).select(F.col("shingle").alias("key"), F.col("id").alias("node"), "root", F.lit(1).alias("count"))
     sets = nodes.select(F.col("id").alias("node"), F.col("n").alias("size"), F.col("n").cast("double").alias("weight"), "short")
-    pairs = stored(listed_pairs(stored(needed_lists(members, sets), "needed"), sets, least_percent / 100), "pairs")
-    roots = connected(links.union(_linked(_possible(pairs, nodes, least_percent), docs, least_percent)))
+    texts = docs.select(F.col("doc_id").alias("node"), "text")
+    found = listed_links(stored(needed_lists(members, sets), "needed"), sets, texts, least_percent / 100,
+                         lambda some: similar_texts(some, least_percent))
+    roots = connected(links.union(found))
     rows = rows.select("doc_id", F.col("n").alias("n_shingles"), "node")
     return (rows.where("n_shingles > 0").join(placed(firsts, roots), "node").select("doc_id", "n_shingles", F.col("root").alias("component_id"))
             .unionByName(rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
